@@ -63,11 +63,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+COMMIT_SCHEMA = "max_seq long, inserted long, committed_at timestamp, batch_id long"
+
+
 def commits(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/{COMMITS}"
     if not _exists(spark, path):
-        return spark.createDataFrame([], "batch_id long, max_seq long, inserted long, committed_at timestamp")
-    return spark.read.parquet(path)
+        return spark.createDataFrame([], COMMIT_SCHEMA)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
 
 
 def last_committed(spark: SparkSession, root: str) -> DataFrame:
