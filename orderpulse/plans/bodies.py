@@ -119,3 +119,52 @@ def rejects_by_producer(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_sample_per_batch(spark: SparkSession, data_dir: str, k: int = FEED_SAMPLE_PER_BATCH) -> DataFrame:
     """Per body, the last k newly stored events (largest item index first)."""
     return ops.feed_sample(ops.stored_rows(_checked(spark, data_dir)), k)
+
+
+def pack_micro_batches(arrivals, cap: int):
+    """Greedy packing of whole bodies in arrival order: a batch takes bodies while
+    its event total stays within `cap`, and always at least one body."""
+    import pandas as pd
+
+    batch, total, out = 0, 0, []
+    first = True
+    for events in arrivals["events"].tolist():
+        if not first and total + events > cap:
+            batch, total = batch + 1, 0
+        total += events
+        first = False
+        out.append(batch)
+    return pd.Series(out, index=arrivals.index, dtype="int64")
+
+
+def micro_batch_ingest_sizes(spark: SparkSession, data_dir: str, cap: int = 5_000, drain_seconds: int = 1) -> DataFrame:
+    """Group bodies into ingest micro-batches of whole bodies capped at `cap` events.
+
+    Bodies that arrive within the same drain interval wait together; inside
+    an interval they are packed greedily in arrival order.  Each interval is
+    a small group handled by one pandas call, so no sequence spans the data.
+    """
+    import pandas as pd
+
+    checked = _checked(spark, data_dir)
+    valid = checked.groupBy("body_id").agg(F.count_if("valid").cast("long").alias("events"))
+    arrivals = (
+        request_bodies(spark, data_dir)
+        .select("body_id", "received_at")
+        .join(valid, "body_id")
+        .withColumn("interval", floor_to(F.col("received_at"), drain_seconds))
+    )
+
+    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["received_at", "body_id"])
+        pdf["batch_in_interval"] = pack_micro_batches(pdf, cap)
+        return pdf[["interval", "batch_in_interval", "body_id", "events"]]
+
+    packed = arrivals.groupBy("interval").applyInPandas(
+        pack, "interval timestamp, batch_in_interval long, body_id long, events long"
+    )
+    return packed.groupBy("interval", "batch_in_interval").agg(
+        F.count(F.lit(1)).alias("bodies"),
+        F.sum("events").cast("bigint").alias("events"),
+        F.min("body_id").alias("first_body_id"),
+    )

@@ -150,6 +150,24 @@ def metrics_snapshot_document(
     store = event_store(spark, data_dir)
     shared_dir(spark)
     cube = event_buckets(dash.events_between(store, lo, hi), 60).checkpoint(eager=True)
+    return assemble_snapshot(spark, cube, store, dead_letters(spark, data_dir), t, n, h)
+
+
+def assemble_snapshot(
+    spark: SparkSession,
+    cube: DataFrame,
+    store: DataFrame,
+    letters: DataFrame,
+    now: datetime,
+    n: int = WINDOW_MINUTES,
+    h: int = SERIES_HOURS,
+) -> DataFrame:
+    """Build the snapshot row from a minute-bucket cube, stored events (seq,
+    occurred_at, ingested_at) and dead letters (received_at), all as of `now`."""
+    t = as_utc(now)
+    w = _window(t, n)
+    p = w.previous()
+    first_hour, last_hour = _hour_range(t, h)
 
     def struct_of(df: DataFrame, name: str) -> DataFrame:
         return df.select(F.struct(*dash.KPI_COLUMNS).alias(name))
@@ -165,10 +183,8 @@ def metrics_snapshot_document(
     accepted = store.where(F.col("ingested_at").between(ts_lit(w.start), ts_lit(t))).agg(
         F.count(F.lit(1)).alias("_accepted")
     )
-    rejected = (
-        dead_letters(spark, data_dir)
-        .where(F.col("received_at").between(ts_lit(w.start), ts_lit(t)))
-        .agg(F.count(F.lit(1)).alias("_rejected"))
+    rejected = letters.where(F.col("received_at").between(ts_lit(w.start), ts_lit(t))).agg(
+        F.count(F.lit(1)).alias("_rejected")
     )
     eps = events_per_second(spark, store, t, t).select(F.col("events_per_second"))
     fresh = freshness(store, t).select("freshness_lag_ms")
@@ -222,6 +238,7 @@ def snapshot_json(snapshot: DataFrame) -> DataFrame:
 
 __all__ = [
     "DEFAULT_NOW",
+    "assemble_snapshot",
     "RATE_WINDOW_SECONDS",
     "breakdown_window",
     "kpi_relative_change",
