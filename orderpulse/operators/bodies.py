@@ -76,7 +76,7 @@ def _kind(v: Column) -> Column:
 
 def with_envelope(bodies: DataFrame) -> DataFrame:
     """Add outcome (too_large, malformed_json, invalid_body, too_many_events, ok),
-    item_count and the parsed value ``_v``.
+    item_count, the parsed value ``_v`` and its elements ``_items`` when it is an array.
 
     The body is parsed inside a one-element array wrapper so that trailing
     text after the JSON value makes the body malformed.
@@ -86,18 +86,17 @@ def with_envelope(bodies: DataFrame) -> DataFrame:
     wrapped = F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
     value = F.when(F.size(elements) == 1, elements[0])
-    staged = bodies.select("*", value.alias("_v"))
+    parsed = bodies.select("*", value.alias("_v"))
+    staged = parsed.select("*", F.try_variant_get(F.col("_v"), "$", "array<variant>").alias("_items"))
     is_batch = F.col("endpoint") == BATCH_ENDPOINT
-    as_array = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    kind = _kind(F.col("_v"))
     outcome = (
         F.when(F.octet_length("body") > MAX_BODY_BYTES, "too_large")
         .when(F.col("_v").isNull(), "malformed_json")
-        .when(is_batch & (kind != "array"), "invalid_body")
-        .when(is_batch & (F.size(as_array) > MAX_EVENTS_PER_BODY), "too_many_events")
+        .when(is_batch & F.col("_items").isNull(), "invalid_body")
+        .when(is_batch & (F.size("_items") > MAX_EVENTS_PER_BODY), "too_many_events")
         .otherwise("ok")
     )
-    count = F.when(outcome.isin("ok", "too_many_events"), F.when(is_batch, F.size(as_array)).otherwise(F.lit(1)))
+    count = F.when(outcome.isin("ok", "too_many_events"), F.when(is_batch, F.size("_items")).otherwise(F.lit(1)))
     return staged.select("*", outcome.alias("outcome"), count.cast("int").alias("item_count"))
 
 
@@ -108,9 +107,7 @@ def items(enveloped: DataFrame) -> DataFrame:
     """One row per item of usable bodies: body columns, item_index, item (VARIANT), item_kind."""
     ok = enveloped.where(F.col("outcome") == "ok")
     is_batch = F.col("endpoint") == BATCH_ENDPOINT
-    elements = F.when(is_batch, F.variant_get(F.col("_v"), "$", "array<variant>")).otherwise(
-        F.array(F.col("_v"))
-    )
+    elements = F.when(is_batch, F.col("_items")).otherwise(F.array(F.col("_v")))
     exploded = ok.select(
         "body_id", "received_at", "endpoint", "producer", F.posexplode(elements).alias("item_index", "item")
     )

@@ -379,3 +379,23 @@ __all__ = [
     "retention_job",
     "store_integrity_counts",
 ]
+
+
+def reject_reason_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored dead letters by reason, failing field (loc joined with '.') and error type.
+
+    Dead letters with an empty error list form a row with field '' and type ''
+    and no entries.
+    """
+    letters = dead_letters(spark, data_dir).select("id", "reason", F.explode_outer("errors").alias("e"))
+    keyed = letters.select(
+        "id",
+        "reason",
+        F.coalesce(F.array_join(F.col("e.loc"), "."), F.lit("")).alias("field"),
+        F.coalesce(F.col("e.type"), F.lit("")).alias("error_type"),
+        F.col("e").isNotNull().cast("int").alias("_entry"),
+    )
+    return keyed.groupBy("reason", "field", "error_type").agg(
+        F.sum("_entry").cast("bigint").alias("error_count"),
+        F.count_distinct("id").cast("bigint").alias("dead_letter_count"),
+    )

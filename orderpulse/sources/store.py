@@ -24,9 +24,13 @@ DEAD_LETTERS = "dead_letters"
 COMMITS = "_commits"
 
 
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
     (
         df.write.mode("overwrite")
+        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -41,11 +45,16 @@ def write_events(df: DataFrame, root: str, batch_id: int) -> None:
 def write_bucket_partials(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Bucket partials of one batch, partitioned by dimension and bucket day."""
     out = with_bucket_day(df).withColumn("batch_id", F.lit(batch_id))
+    # partials are aggregated rows: one writer per (dimension, day) keeps files few
+    out = out.repartition("dimension", "bucket_day")
     _overwrite_partitions(out, f"{root}/{table}", "dimension", "bucket_day", "batch_id")
 
 
-def write_by_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), f"{root}/{table}", "batch_id")
+def write_by_batch(df: DataFrame, root: str, table: str, batch_id: int, files: int | None = None) -> None:
+    out = df.withColumn("batch_id", F.lit(batch_id))
+    if files:
+        out = out.repartition(files)
+    _overwrite_partitions(out, f"{root}/{table}", "batch_id")
 
 
 def write_commit(spark: SparkSession, root: str, batch_id: int, max_seq: int | None, rows: int) -> None:

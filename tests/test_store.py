@@ -22,6 +22,7 @@ QUERIES = {
     "backfill_day_partitions": store,
     "retention_job": store,
     "live_feed_events": store,
+    "reject_reason_breakdown": store,
     "minute_rollup_job": rollups,
     "hour_rollup_job": rollups,
     "merge_bucket_partials": rollups,
