@@ -103,14 +103,30 @@ def with_envelope(bodies: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- items
 
 
-def items(enveloped: DataFrame) -> DataFrame:
-    """One row per item of usable bodies: body columns, item_index, item (VARIANT), item_kind."""
+def items(enveloped: DataFrame, with_text: bool = False) -> DataFrame:
+    """One row per item of usable bodies: body columns, item_index, item (VARIANT), item_kind.
+
+    With `with_text`, each item also carries ``item_text``, its JSON text as
+    sent (key order and spelling kept; a string item is its characters),
+    read in the same pass so dead letters need no join back to the bodies.
+    """
     ok = enveloped.where(F.col("outcome") == "ok")
     is_batch = F.col("endpoint") == BATCH_ENDPOINT
     elements = F.when(is_batch, F.col("_items")).otherwise(F.array(F.col("_v")))
+    extra = []
+    if with_text:
+        text = F.col("body").cast("string")
+        texts = F.from_json(F.when(is_batch, text).otherwise(F.concat(F.lit("["), text, F.lit("]"))), "array<string>")
+        elements = F.arrays_zip(elements.alias("v"), texts.alias("t"))
     exploded = ok.select(
         "body_id", "received_at", "endpoint", "producer", F.posexplode(elements).alias("item_index", "item")
     )
+    if with_text:
+        exploded = exploded.select(
+            "body_id", "received_at", "endpoint", "producer", "item_index",
+            F.col("item.v").alias("item"), F.coalesce(F.col("item.t"), F.lit("null")).alias("item_text"),
+        )
+        extra = ["item_text"]
     return exploded.select(
         "body_id",
         F.col("item_index").cast("int"),
@@ -119,6 +135,7 @@ def items(enveloped: DataFrame) -> DataFrame:
         "producer",
         "item",
         _kind(F.col("item")).alias("item_kind"),
+        *extra,
     )
 
 
@@ -251,32 +268,16 @@ def body_dead_letters(enveloped: DataFrame) -> DataFrame:
     )
 
 
-def item_dead_letters(bodies: DataFrame, checked_items: DataFrame) -> DataFrame:
-    """Invalid items with their failed fields and the item's JSON text as payload.
-
-    Item texts are produced only for bodies holding an invalid item: those
-    bodies are re-read as arrays of JSON texts (key order and spelling kept)
-    and joined back by (body_id, item_index).
-    """
-    bad = checked_items.where(~F.col("valid")).select(
-        "body_id", "item_index", "received_at", "failed_fields"
-    )
-    bad_bodies = bodies.join(bad.select("body_id").distinct(), "body_id", "left_semi")
-    text = F.col("body").cast("string")
-    is_batch = F.col("endpoint") == BATCH_ENDPOINT
-    as_texts = F.from_json(
-        F.when(is_batch, text).otherwise(F.concat(F.lit("["), text, F.lit("]"))), "array<string>"
-    )
-    texts = bad_bodies.select("body_id", F.posexplode(as_texts).alias("item_index", "_t")).select(
-        "body_id", F.col("item_index").cast("int"), F.coalesce("_t", F.lit("null")).alias("_t")
-    )
-    return bad.join(texts, ["body_id", "item_index"], "left").select(
+def item_dead_letters(checked_items: DataFrame) -> DataFrame:
+    """Invalid items with their failed fields and the item's JSON text as payload
+    (items read with ``with_text=True``)."""
+    return checked_items.where(~F.col("valid")).select(
         "body_id",
         "item_index",
         "received_at",
         F.lit(REASON_VALIDATION).alias("reason"),
         "failed_fields",
-        bounded_text(F.col("_t")).alias("payload"),
+        bounded_text(F.col("item_text")).alias("payload"),
     )
 
 

@@ -57,23 +57,25 @@ def event_buckets(
     unit_seconds: int,
     time_col: str = "occurred_at",
     extra_keys: Sequence[str] = (),
+    dims: Sequence[str] = DIMENSIONS,
 ) -> DataFrame:
-    """Bucket rows of stored events for the four grouping sets.
+    """Bucket rows of stored events for the overall set and one set per dimension.
 
     `extra_keys` (e.g. a commit id) are kept as leading keys so the same
-    function produces per-commit partials.
+    function produces per-commit partials.  `dims` narrows the dimensions
+    when a reader needs fewer, so unused columns are never read.
     """
     base = events.select(
         *[F.col(k) for k in extra_keys],
         floor_to(F.col(time_col), unit_seconds).alias("bucket"),
         "event_type",
         "amount_mad",
-        *DIMENSIONS,
+        *dims,
     )
     out = grouping_sets_rollup(
         base,
         [*extra_keys, "bucket", "event_type"],
-        DIMENSIONS,
+        dims,
         {"event_count": F.count(F.lit(1)), "amount_sum": F.sum("amount_mad").cast(MONEY_SUM)},
     )
     return out.select(

@@ -49,10 +49,9 @@ def ingest_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_letter_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter rows: unusable bodies and invalid items, with bounded payload text."""
-    bodies = request_bodies(spark, data_dir)
-    enveloped = ops.with_envelope(bodies)
-    checked = ops.with_item_checks(ops.items(enveloped))
-    return ops.body_dead_letters(enveloped).unionByName(ops.item_dead_letters(bodies, checked))
+    enveloped = ops.with_envelope(request_bodies(spark, data_dir))
+    checked = ops.with_item_checks(ops.items(enveloped, with_text=True))
+    return ops.body_dead_letters(enveloped).unionByName(ops.item_dead_letters(checked))
 
 
 def dead_letter_payload_text(spark: SparkSession, data_dir: str) -> DataFrame:

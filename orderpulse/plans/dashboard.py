@@ -25,9 +25,12 @@ from orderpulse.sources.tables import dead_letters, event_store
 DEFAULT_NOW = "2026-05-13 20:30:00"
 
 
-def _minute_cube(spark: SparkSession, data_dir: str, start: datetime, end_exclusive: datetime) -> DataFrame:
+def _minute_cube(
+    spark: SparkSession, data_dir: str, start: datetime, end_exclusive: datetime, dims: tuple[str, ...] = ()
+) -> DataFrame:
+    """Minute buckets of the events in a range, for the overall row and `dims` only."""
     events = dash.events_between(event_store(spark, data_dir), start, end_exclusive)
-    return event_buckets(events, 60)
+    return event_buckets(events, 60, dims=dims)
 
 
 def _window(now: str | datetime, n: int) -> dash.MinuteWindow:
@@ -67,7 +70,8 @@ def totals_by_event_type(
 
 def breakdown_window(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW, n: int = WINDOW_MINUTES) -> DataFrame:
     w = _window(now, n)
-    return dash.breakdown(_minute_cube(spark, data_dir, w.start, w.end_exclusive), w)
+    cube = _minute_cube(spark, data_dir, w.start, w.end_exclusive, ("category", "city", "payment_method"))
+    return dash.breakdown(cube, w)
 
 
 def orders_by_status(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW, n: int = WINDOW_MINUTES) -> DataFrame:
@@ -98,7 +102,7 @@ def revenue_per_hour_dense(
 
 def _rank(spark: SparkSession, data_dir: str, dimension: str, now: str, n: int) -> DataFrame:
     w = _window(now, n)
-    return dash.ranking(_minute_cube(spark, data_dir, w.start, w.end_exclusive), dimension, w)
+    return dash.ranking(_minute_cube(spark, data_dir, w.start, w.end_exclusive, (dimension,)), dimension, w)
 
 
 def rank_categories(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW, n: int = WINDOW_MINUTES) -> DataFrame:
