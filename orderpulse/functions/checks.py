@@ -60,16 +60,16 @@ def is_amount(amount: Column) -> Column:
     return F.coalesce((amount > 0) & (amount <= F.lit(MAX_AMOUNT_MAD)), F.lit(False))
 
 
-def too_old(occurred_at: Column, reference: Column) -> Column:
-    return occurred_at < plus(reference, -MAX_EVENT_AGE)
+def too_old(occurred_at: Column, clock: Column) -> Column:
+    return occurred_at < plus(clock, -MAX_EVENT_AGE)
 
 
-def too_far_ahead(occurred_at: Column, reference: Column) -> Column:
-    return occurred_at > plus(reference, MAX_FUTURE_SKEW)
+def too_far_ahead(occurred_at: Column, clock: Column) -> Column:
+    return occurred_at > plus(clock, MAX_FUTURE_SKEW)
 
 
-def in_time_bounds(occurred_at: Column, reference: Column) -> Column:
-    return F.coalesce(~too_old(occurred_at, reference) & ~too_far_ahead(occurred_at, reference), F.lit(False))
+def in_time_bounds(occurred_at: Column, clock: Column) -> Column:
+    return F.coalesce(~too_old(occurred_at, clock) & ~too_far_ahead(occurred_at, clock), F.lit(False))
 
 
 def failed_fields(checks: dict[str, Column]) -> Column:

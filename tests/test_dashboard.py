@@ -1,11 +1,11 @@
-"""Dashboard queries agree with their plain reference SQL on the test tables."""
+"""Dashboard queries agree with their plain SQL on the test tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from orderpulse.plans import dashboard
-from orderpulse.plans.oracles import reference_sql
+from orderpulse.plans.oracles import plain_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 QUERIES = [
@@ -24,9 +24,9 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, duck, sf_dir, name):
+def test_matches_plain_sql(spark, duck, sf_dir, name):
     actual = spark_rows(getattr(dashboard, name)(spark, sf_dir))
-    expected = duck_rows(duck, reference_sql(name))
+    expected = duck_rows(duck, plain_sql(name))
     assert_same_rows(actual, expected)
 
 

@@ -1,11 +1,11 @@
-"""Store reports and load-test reports agree with their reference SQL."""
+"""Store reports and load-test reports agree with their plain SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from orderpulse.plans import loadtest, reports
-from orderpulse.plans.oracles import reference_sql
+from orderpulse.plans.oracles import plain_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 QUERIES = {
@@ -21,9 +21,9 @@ QUERIES = {
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_matches_reference_sql(spark, duck, sf_dir, name):
+def test_matches_plain_sql(spark, duck, sf_dir, name):
     actual = spark_rows(getattr(QUERIES[name], name)(spark, sf_dir))
-    expected = duck_rows(duck, reference_sql(name))
+    expected = duck_rows(duck, plain_sql(name))
     assert_same_rows(actual, expected)
 
 

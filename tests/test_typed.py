@@ -1,11 +1,11 @@
-"""Typed delivery validation, dedup and counters agree with their reference SQL."""
+"""Typed delivery validation, dedup and counters agree with their plain SQL."""
 
 from __future__ import annotations
 
 import pytest
 
 from orderpulse.plans import typed
-from orderpulse.plans.oracles import reference_sql
+from orderpulse.plans.oracles import plain_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 QUERIES = [
@@ -21,15 +21,15 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, duck, sf_dir, name):
+def test_matches_plain_sql(spark, duck, sf_dir, name):
     actual = spark_rows(getattr(typed, name)(spark, sf_dir))
-    expected = duck_rows(duck, reference_sql(name))
+    expected = duck_rows(duck, plain_sql(name))
     assert_same_rows(actual, expected)
 
 
-def test_batch_store_rows_match_reference_sql(spark, duck, sf_dir):
+def test_batch_store_rows_match_plain_sql(spark, duck, sf_dir):
     actual = spark_rows(typed.ingest_typed_batch(spark, sf_dir).drop("stream_offset"))
-    expected = duck_rows(duck, reference_sql("ingest_typed_stream"))
+    expected = duck_rows(duck, plain_sql("ingest_typed_stream"))
     assert_same_rows(actual, expected)
 
 
