@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm.bpe import spread
 from orderpulse.llm.components import components
-from orderpulse.llm.cover import Fingerprints
+from orderpulse.llm.words import word_prints
 from orderpulse.session import run_dir
 
 SHINGLE_WORDS = 5
@@ -36,9 +36,6 @@ BLOCK_NODES = 64
 _SLICE_BYTES = 2_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
-_WORD_BYTES = np.zeros(256, bool)
-_WORD_BYTES[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
-
 
 def band_shape(similarity: float, recall: float, most: int) -> tuple[int, int]:
     """Bands and rows per band that find a pair of just this similarity with this chance.
@@ -60,16 +57,8 @@ def shingles(texts: list[bytes], words: int = SHINGLE_WORDS) -> tuple[np.ndarray
     Words are runs of ASCII letters, digits and non-ASCII characters.  A text
     with fewer words has one shingle of all of them; one without words has none.
     """
-    raw = np.frombuffer(b"".join([t + b" " for t in texts]), np.uint8)
-    inside = np.concatenate([[False], _WORD_BYTES[raw]]).view(np.int8)
-    change = np.diff(inside)
-    starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    prints = Fingerprints(raw).of(starts, ends)
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    upto = np.searchsorted(starts, text_ends)
-    n_words = np.diff(upto, prepend=0)
+    prints, n_words = word_prints(texts)
+    upto = np.cumsum(n_words)
     # Words past the end of a short text count as nothing.
     padded = np.append(prints, np.zeros(words, np.uint64))
     count = np.where(n_words, np.maximum(n_words - words + 1, 1), 0)
