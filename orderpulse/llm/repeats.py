@@ -97,13 +97,13 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         repeated |= (np.asarray(rows["copies"]) > 1)[value]
         at = np.flatnonzero(repeated)
         # Neighbouring windows make one span.
-        first = np.flatnonzero(np.append(True, (np.diff(at) > 1) | (np.diff(value[at]) > 0))) if len(at) else at
-        last = np.append(first[1:], len(at)) - 1
-        which = pa.array(value[at[first]])
+        apart = (np.diff(at) > 1) | (np.diff(value[at]) > 0)
+        first, last = at[np.append(True, apart)[: len(at)]], at[np.append(apart, True)[: len(at)]]
+        which = pa.array(value[first])
         return pa.RecordBatch.from_arrays(
             [
                 rows["sample"].chunk(0).take(which), rows["content"].chunk(0).take(which),
-                pa.array(place[at[first]], pa.int32()), pa.array(place[at[last]] + WINDOW, pa.int32()),
+                pa.array(place[first], pa.int32()), pa.array(place[last] + WINDOW, pa.int32()),
             ],
             names=["sample", "content", "from", "to"],
         )

@@ -227,6 +227,13 @@ def test_repeats(spark, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_a_common_sample_without_a_common_window(spark):
+    shared = "".join(str(i) for i in range(60))
+    texts = [f"{words(i, 80)} {shared} {words(i + 50, 80)}" for i in range(6)]
+    got = repeats.remove_repeats(documents(spark, [(i, t, "s") for i, t in enumerate(texts)])).collect()
+    assert {r.n_removed for r in got} == {0}
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Invented words stand in for insults.
     rows = [(i, words(i, 60) + (" Vorgon!" if i % 7 == 0 else "") + " " + words(i + 5000, 30), "s") for i in range(1500)]
