@@ -19,7 +19,7 @@ from orderpulse.config import (
 from orderpulse.functions.time import plus
 
 # Hyphenated 8-4-4-4-12 hexadecimal UUID text, any case, nothing around it.
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 # Surrounding white space as Python's str.strip() sees it: Unicode White_Space
 # plus the four information separators U+001C..U+001F.

@@ -29,9 +29,11 @@ from orderpulse.functions import checks
 from orderpulse.functions.time import utc_day
 
 # ISO-8601 date-time with a mandatory Z or +-hh:mm offset (seconds and fraction optional).
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})$"
+TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})\z"
 _NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(Z|[+-])"
 _NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+# A digit other than 0 after the second decimal; casts would round it away if it is far enough right.
+_THIRD_DECIMAL = r"^[^eE]*\.\d{2}\d*[1-9]"
 TRUNCATION_MARK = "…[truncated %d chars]"
 
 
@@ -78,14 +80,19 @@ def with_envelope(bodies: DataFrame) -> DataFrame:
     """Add outcome (too_large, malformed_json, invalid_body, too_many_events, ok),
     item_count, the parsed value ``_v`` and its elements ``_items`` when it is an array.
 
-    The body is parsed inside a one-element array wrapper so that trailing
-    text after the JSON value makes the body malformed.
+    The parser stops at the end of the first complete value.  To notice what
+    follows, the body is parsed as the first element of an array whose second is
+    a marker: any closing bracket, comma or text too many hides or moves it.
+    An object may repeat a key; its last value counts.
     """
+    bodies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
-    wrapped = F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))))
+    marker = F.hex(F.xxhash64("body"))
+    wrapped = F.when(utf8, F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]'))))
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
-    value = F.when(F.size(elements) == 1, elements[0])
+    marked = (F.size(elements) == 2) & (F.try_variant_get(F.get(elements, F.lit(1)), "$", "string") == marker)
+    value = F.when(marked, F.get(elements, F.lit(0)))
     parsed = bodies.select("*", value.alias("_v"))
     staged = parsed.select("*", F.try_variant_get(F.col("_v"), "$", "array<variant>").alias("_items"))
     is_batch = F.col("endpoint") == BATCH_ENDPOINT
@@ -171,7 +178,8 @@ def with_item_checks(item_rows: DataFrame) -> DataFrame:
     """
     f = {n: _field(n) for n in EVENT_FIELDS}
     s = {n: _string(f[n]) for n in ("event_id", "order_id", "event_type", "category", "payment_method", "city", "customer_id", "occurred_at")}
-    amount = _amount_text(f["amount_mad"]).try_cast("decimal(38,18)")
+    amount_text = _amount_text(f["amount_mad"])
+    amount = amount_text.try_cast("decimal(38,18)")
     when = _parsed_time(s["occurred_at"])
     received = F.col("received_at")
     field_ok = {
@@ -179,7 +187,9 @@ def with_item_checks(item_rows: DataFrame) -> DataFrame:
         "order_id": checks.is_uuid(s["order_id"]),
         "event_type": checks.is_event_type(s["event_type"]),
         "occurred_at": F.coalesce(when.isNotNull() & checks.in_time_bounds(when, received), F.lit(False)),
-        "amount_mad": F.coalesce(checks.is_amount(amount) & (amount == F.bround(amount, 2)), F.lit(False)),
+        "amount_mad": F.coalesce(
+            checks.is_amount(amount) & (amount == F.bround(amount, 2)) & ~amount_text.rlike(_THIRD_DECIMAL), F.lit(False)
+        ),
         "category": checks.is_category(s["category"]),
         "city": checks.is_bounded_text(s["city"]),
         "payment_method": checks.is_payment_method(s["payment_method"]),
@@ -291,14 +301,19 @@ def error_entries(failed_fields: Column) -> Column:
     )
 
 
-def reply(checked_items: DataFrame) -> DataFrame:
-    """The ingest reply per usable body: accepted, rejected, errors echoed, first bad index."""
-    return checked_items.groupBy("body_id").agg(
+def reply(enveloped: DataFrame, checked_items: DataFrame) -> DataFrame:
+    """The ingest reply per usable body: accepted, rejected, errors echoed, first bad index.
+
+    A body without items gets a reply as well, with counts of 0.
+    """
+    counts = checked_items.groupBy("body_id").agg(
         F.count_if("valid").cast("int").alias("accepted"),
         F.count_if(~F.col("valid")).cast("int").alias("rejected"),
         F.least(F.count_if(~F.col("valid")), F.lit(MAX_REPORTED_ERRORS)).cast("int").alias("reported_errors"),
         F.min(F.when(~F.col("valid"), F.col("item_index"))).cast("int").alias("first_bad_index"),
     )
+    usable = enveloped.where("outcome = 'ok'").select("body_id")
+    return usable.join(counts, "body_id", "left").na.fill(0, ["accepted", "rejected", "reported_errors"])
 
 
 def feed_sample(stored: DataFrame, k: int) -> DataFrame:

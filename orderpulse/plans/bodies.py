@@ -38,7 +38,8 @@ def validate_json_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_reply_per_body(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted and rejected counts, errors echoed and first bad index per usable body."""
-    return ops.reply(_checked(spark, data_dir))
+    enveloped = ops.with_envelope(request_bodies(spark, data_dir))
+    return ops.reply(enveloped, ops.with_item_checks(ops.items(enveloped)))
 
 
 def ingest_json_batch(spark: SparkSession, data_dir: str) -> DataFrame:

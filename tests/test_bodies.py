@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
 from orderpulse.operators import bodies as ops
 from orderpulse.plans import bodies
+from orderpulse.schema import REQUEST_BODIES
 from orderpulse.sources.tables import request_bodies
 from tests import bodycheck
 
@@ -40,7 +42,9 @@ def test_envelopes_items_and_fields(spark, sf_dir):
 
 def test_reply_counts(spark, sf_dir):
     outcomes, items = _expected(spark, sf_dir)
-    for r in bodies.ingest_reply_per_body(spark, sf_dir).collect():
+    replies = bodies.ingest_reply_per_body(spark, sf_dir).collect()
+    assert {r.body_id for r in replies} == {b for b, (outcome, _) in outcomes.items() if outcome == "ok"}
+    for r in replies:
         mine = [(i, f) for (b, i), (_, f) in items.items() if b == r.body_id]
         bad = sorted(i for i, f in mine if f is None or f)
         assert r.accepted + r.rejected == outcomes[r.body_id][1]
@@ -83,3 +87,43 @@ def test_feed_sample_takes_last_items(spark, sf_dir):
         assert len(rs) <= 12
         idx = [r.item_index for r in rs]
         assert idx == sorted(idx, reverse=True)
+
+
+def _made_up_event(**changes):
+    """An event invented for these tests."""
+    event = {
+        "event_id": "00000000-0000-4000-8000-000000000001", "order_id": "00000000-0000-4000-8000-000000000002",
+        "event_type": "order_placed", "occurred_at": "2026-05-05T10:00:00Z", "amount_mad": "10.00", "category": "books",
+        "city": "Town", "payment_method": "card", "customer_id": "cust-0000001",
+    }
+    return json.dumps(event | changes)
+
+
+def test_bodies_written_by_hand(spark):
+    good = _made_up_event()
+    texts = {
+        f"[{good}]": ("ok", [[]]),
+        f"[{good}]]": ("malformed_json", []),
+        f"[{good}] more": ("malformed_json", []),
+        f"[{good}],[{good}]": ("malformed_json", []),
+        "": ("malformed_json", []),
+        "[]": ("ok", []),
+        "{}": ("invalid_body", []),
+        f'[{good[:-1]}, "city": "Other"}}]': ("ok", [[]]),  # a repeated key
+        f"[{_made_up_event(event_id='00000000-0000-4000-8000-000000000001' + chr(10))}]": ("ok", [["event_id"]]),
+        f"[{_made_up_event(occurred_at='2026-05-05T10:00:00Z' + chr(10))}]": ("ok", [["occurred_at"]]),
+        f"[{_made_up_event(amount_mad='10.0000000000000000001')}]": ("ok", [["amount_mad"]]),
+        f"[{_made_up_event(amount_mad='10.5000000000000000000')}]": ("ok", [[]]),
+    }
+    at = dt.datetime(2026, 5, 5, 11)
+    rows = [(i, at, "/api/events/batch", "test", None, bytearray(t.encode())) for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, REQUEST_BODIES)
+    enveloped = ops.with_envelope(table)
+    assert [r.outcome for r in enveloped.orderBy("body_id").collect()] == [outcome for outcome, _ in texts.values()]
+    checked = ops.with_item_checks(ops.items(enveloped))
+    failed = {}
+    for r in checked.orderBy("body_id", "item_index").collect():
+        failed.setdefault(r.body_id, []).append(list(r.failed_fields))
+    assert [failed.get(i, []) for i in range(len(texts))] == [fields for _, fields in texts.values()]
+    replies = {r.body_id: (r.accepted, r.rejected) for r in ops.reply(enveloped, checked).collect()}
+    assert replies[list(texts).index("[]")] == (0, 0)
