@@ -125,8 +125,10 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def train(texts: list[bytes], labels: np.ndarray, held_back: np.ndarray) -> Classifier:
     """Fit a model; the texts marked in ``held_back`` only set thresholds."""
-    prints, count = word_prints(texts)
-    slots, labels = _slots(prints), labels.astype(np.float32)
+    parts = [word_prints(texts[a : a + BATCH]) for a in range(0, len(texts), BATCH)]
+    slots = np.concatenate([_slots(prints) for prints, _ in parts] or [np.zeros(0, np.int64)])
+    count = np.concatenate([n for _, n in parts] or [np.zeros(0, np.int64)])
+    labels = labels.astype(np.float32)
     owner = np.repeat(np.arange(len(texts)), count)
     pairs = np.unique(slots * len(texts) + owner) if len(slots) else slots
     words, seen = np.unique(pairs // max(len(texts), 1), return_counts=True)
@@ -155,8 +157,12 @@ def train(texts: list[bytes], labels: np.ndarray, held_back: np.ndarray) -> Clas
 
     judged = np.flatnonzero(held_back) if held_back.any() else np.arange(len(texts))
     if len(judged):
-        languages = language_of(slots, count, _language_table())[judged]
-        logits = model.logits(rows, count)[judged]
+        starts, table, logits, languages = np.cumsum(count) - count, _language_table(), [], []
+        for text in judged:
+            own = slice(starts[text], starts[text] + count[text])
+            logits.append(model.logits(rows[own], count[text : text + 1]))
+            languages.append(language_of(slots[own], count[text : text + 1], table))
+        logits, languages = np.concatenate(logits), np.concatenate(languages)
         model.thresholds[:] = _best_threshold(logits, labels[judged])
         for language in range(len(FUNCTION_WORDS)):
             mine = languages == language
