@@ -125,29 +125,29 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
 
 def train(texts: list[bytes], labels: np.ndarray, held_back: np.ndarray) -> Classifier:
     """Fit a model; the texts marked in ``held_back`` only set thresholds."""
-    parts = [word_prints(texts[a : a + BATCH]) for a in range(0, len(texts), BATCH)]
-    slots = np.concatenate([_slots(prints) for prints, _ in parts] or [np.zeros(0, np.int64)])
-    count = np.concatenate([n for _, n in parts] or [np.zeros(0, np.int64)])
     labels = labels.astype(np.float32)
-    owner = np.repeat(np.arange(len(texts)), count)
-    pairs = np.unique(slots * len(texts) + owner) if len(slots) else slots
-    words, seen = np.unique(pairs // max(len(texts), 1), return_counts=True)
+    slots, count = [np.zeros(0, np.int32)], np.zeros(len(texts), np.int64)
+    # For each hash slot: texts with such a word, those to learn from, and toxic ones among these.
+    seen, learned, toxic = (np.zeros(1 << _SLOT_BITS, np.float32) for _ in range(3))
+    for i, text in enumerate(texts):
+        slots.append(_slots(word_prints([text])[0]).astype(np.int32))
+        count[i], own = len(slots[-1]), np.unique(slots[-1])
+        seen[own] += 1
+        learned[own] += not held_back[i]
+        toxic[own] += labels[i] * (not held_back[i])
+    slots = np.concatenate(slots)
     frequent = np.flatnonzero(seen >= LEAST_TEXTS)
-    words = words[frequent[np.argsort(-seen[frequent], kind="stable")][:MOST_WORDS]]
+    words = frequent[np.argsort(-seen[frequent], kind="stable")][:MOST_WORDS]
     row_of = np.zeros(1 << _SLOT_BITS, np.uint16)
     row_of[words] = np.arange(1, len(words) + 1)
-    rows = row_of[slots].astype(np.int64)
+    rows = row_of[slots]
 
     rng = np.random.default_rng(7)
     embeddings = rng.normal(0, 0.1, (len(words) + 1, DIMENSIONS)).astype(np.float32)
     # The first dimension starts as each word's log-odds of standing in a toxic text.
-    used = np.unique(rows * len(texts) + owner) if len(rows) else rows
-    word, text = used // max(len(texts), 1), used % max(len(texts), 1)
-    learn = ~held_back[text]
-    toxic = np.bincount(word[learn], labels[text[learn]], len(words) + 1)
     share = labels[~held_back].mean() if (~held_back).any() else 0.5
-    odds = (toxic + 4 * share) / (np.bincount(word[learn], minlength=len(words) + 1) + 4)
-    embeddings[1:, 0] = np.log((odds[1:] + 1e-3) / (1 + 1e-3 - odds[1:])) - np.log((share + 1e-3) / (1 + 1e-3 - share))
+    odds = (toxic[words] + 4 * share) / (learned[words] + 4)
+    embeddings[1:, 0] = np.log((odds + 1e-3) / (1 + 1e-3 - odds)) - np.log((share + 1e-3) / (1 + 1e-3 - share))
     model = Classifier(
         row_of, embeddings, [rng.normal(0, 0.2, (w, DIMENSIONS, FILTERS)).astype(np.float32) for w in WIDTHS],
         np.zeros(len(WIDTHS) * FILTERS, np.float32), rng.normal(0.2, 0.05, len(WIDTHS) * FILTERS).astype(np.float32), 0.0,
