@@ -28,8 +28,9 @@ from orderpulse.llm.pieces import split_texts
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Pieces remembered by one worker before it starts afresh; bounds its memory.
-CACHED_PIECES = 400_000
+#: Pieces, and ids of them, remembered by one worker before it starts afresh; bounds its memory.
+CACHED_PIECES = 1_000_000
+CACHED_IDS = 8_000_000
 #: Characters encoded at once by one worker.
 SLICE_CHARS = 1_500_000
 
@@ -110,7 +111,7 @@ class PieceCache:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and how many ids each text has."""
         pieces, which, counts = split_texts(texts)
-        if len(self.known) > CACHED_PIECES:
+        if len(self.known) > CACHED_PIECES or len(self.ids) > CACHED_IDS:
             self._clear()
         new = [p for p in pieces if p not in self.known]
         for piece, ids in zip(new, self.encode_pieces(new)):

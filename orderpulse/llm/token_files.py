@@ -139,17 +139,35 @@ class IdReader:
 
 @functools.lru_cache(maxsize=1)
 def _library_cache(content: bytes) -> PieceCache:
-    """Encodes each distinct piece with the tokenizers library and remembers its ids."""
+    """Encodes each distinct piece with the tokenizers library and remembers its ids.
+
+    The library's cost per text is many times that of a short piece, so pieces are
+    handed over as lines of one text.  Those of white space, which would merge with
+    the line ends, go one by one.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(content.decode())
     library.encode_special_tokens = True
 
+    def ids_of(text: str) -> list[int]:
+        return library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    (line_end,) = ids_of("\n")
+
     def encode(pieces: list[bytes]) -> Iterator[list[int]]:
-        for a in range(0, len(pieces), 10_000):
-            some = [p.decode() for p in pieces[a : a + 10_000]]
-            yield from (e.ids for e in library.encode_batch_fast(some, add_special_tokens=False))
+        for a in range(0, len(pieces), 5_000):
+            some = [p.decode() for p in pieces[a : a + 5_000]]
+            ids = [*ids_of("\n".join([p for p in some if not p.isspace()])), line_end]
+            start = 0
+            for piece in some:
+                if piece.isspace():
+                    yield ids_of(piece)
+                else:
+                    end = ids.index(line_end, start)
+                    yield ids[start:end]
+                    start = end + 1
 
     return PieceCache(encode)
 
