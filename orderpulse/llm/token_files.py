@@ -236,7 +236,8 @@ def read_documents(manifest: DataFrame, key: str = "doc_id") -> DataFrame:
                     names=["key", "start", "n_tokens", "ids_crc32"],
                 )
 
-    one_each = manifest.select("path", "first_id").repartition("path")
+    tasks = manifest.sparkSession.sparkContext.defaultParallelism  # stated, or Spark merges so few rows into one task
+    one_each = manifest.select("path", "first_id").repartition(tasks, "path")
     return one_each.mapInArrow(
         read, "key long, start long, n_tokens long, ids_crc32 long"
     ).withColumnRenamed("key", key)
