@@ -22,7 +22,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,30 +33,44 @@ TOKEN = re.compile("[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
 BREAKS = ".,;:!?\n\x0b\x0c\r"
 
 #: Suffixes that a group may hold before its prefix is extended.
-GROUP_SUFFIXES = 1_000_000
+GROUP_SUFFIXES = 500_000
 #: Bits of the table that stands for a set of words.
 TABLE_BITS = 1 << 26
 #: Words that a worker reads before it hands on what it counted, and distinct words it numbers.
-HELD_WORDS = 3_000_000
-NUMBERED_WORDS = 1_000_000
+HELD_WORDS = 1_500_000
+NUMBERED_WORDS = 500_000
+
+#: Leaves that leave a worker for one group.
+BLOCK = pa.schema(
+    [("group", pa.int32()), ("least", pa.int32()), ("lang", pa.string()), ("words", pa.string()), ("leaves", pa.binary())]
+)
+
+
+class _Numbers(dict):
+    """Numbers words as they are first asked for."""
+
+    def __init__(self) -> None:
+        super().__init__(dict.fromkeys(BREAKS, 0))
+        self.words = [""]
+
+    def __missing__(self, word: str) -> int:
+        number = self[word] = len(self.words)
+        self.words.append(word)
+        return number
 
 
 class _Numbered:
     """Texts of each language as arrays of word numbers; 0 stands between pieces."""
 
     def __init__(self) -> None:
-        self.numbers: dict[str, int] = dict.fromkeys(BREAKS, 0)
-        self.words = [""]
+        self.numbers = _Numbers()
+        self.words = self.numbers.words
         self.texts: dict[str, list[np.ndarray]] = {}
         self.size = 0
 
     def add(self, lang: str, text: str) -> None:
         found = TOKEN.findall(text.encode().lower().decode())
-        numbers = self.numbers
-        for word in set(found).difference(numbers):
-            numbers[word] = len(self.words)
-            self.words.append(word)
-        codes = np.fromiter(map(numbers.__getitem__, found), np.int32, len(found))
+        codes = np.fromiter(map(self.numbers.__getitem__, found), np.int32, len(found))
         self.texts.setdefault(lang, []).extend([codes, np.zeros(1, np.int32)])
         self.size += len(found) + 1
 
@@ -124,14 +137,16 @@ def _in_set(table: np.ndarray, checksums: np.ndarray) -> np.ndarray:
 def suffix_leaves(texts: DataFrame, frequent: np.ndarray, extended: np.ndarray, groups: int, longest: int) -> DataFrame:
     """Distinct suffixes of two to ``longest`` words with their totals, each in the group of its prefix.
 
-    A leaf counts for phrases of ``least`` words and more.
+    Leaves that leave a worker for the same group travel as one block: its distinct
+    ``words``, joined by spaces, and ``leaves``, a table of 32-bit integers with a line
+    for each word of the suffixes (a place among ``words``, or -1) and one for the
+    totals.  They count for phrases of ``least`` words and more.
     """
     sets = texts.sparkSession.sparkContext.broadcast((frequent, extended))
 
     def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usable, far = sets.value
         for held in _numbered(batches):
-            words = pa.array([None, *held.words[1:]], pa.string())
             for lang, parts in held.texts.items():
                 codes = np.concatenate([*parts, np.zeros(longest, np.int32)])
                 checksums = np.zeros(len(held.words), np.uint64)
@@ -153,44 +168,50 @@ def suffix_leaves(texts: DataFrame, frequent: np.ndarray, extended: np.ndarray,
                     group = np.zeros(len(sums), np.uint64)
                     for column in columns[:prefix]:
                         group = group * np.uint64(0x9E3779B1) + checksums[column]
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array(((group >> np.uint64(7)) % np.uint64(groups)).astype(np.int32)),
-                            pa.array(np.full(len(sums), least, np.int32)),
-                            pa.repeat(pa.scalar(lang, pa.string()), len(sums)),
-                            *[words.take(pa.array(c)) for c in columns],
-                            pa.array(sums),
-                        ],
-                        names=["group", "least", "lang", *_word_columns(longest), "n"],
-                    )
+                    group = ((group >> np.uint64(7)) % np.uint64(groups)).astype(np.int32)
+                    yield from _blocks(lang, held.words, least, group, np.vstack([*columns, sums]))
 
-    kinds = ", ".join(f"{w} string" for w in _word_columns(longest))
-    return texts.mapInArrow(leaves, f"group int, least int, lang string, {kinds}, n long")
+    return texts.mapInArrow(leaves, "group int, least int, lang string, words string, leaves binary")
 
 
-def _word_columns(longest: int) -> list[str]:
-    return [f"word{i}" for i in range(1, longest + 1)]
+def _blocks(lang: str, words: list[str], least: int, group: np.ndarray, table: np.ndarray) -> Iterator[pa.RecordBatch]:
+    order = np.argsort(group)
+    group, table = group[order], table[:, order]
+    cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(group)] if len(group) else [0]
+    for at in range(0, len(cuts) - 1, 100):
+        rows = []
+        for a, b in zip(cuts[at : at + 100], cuts[at + 1 : at + 101]):
+            used, place = np.unique(table[:-1, a:b], return_inverse=True)
+            leaves = np.vstack([place.reshape(-1, b - a) - (used[0] == 0), table[-1:, a:b]])
+            texts = " ".join([words[i] for i in used[used > 0].tolist()])
+            rows.append((int(group[a]), least, lang, texts, leaves.astype("<i4").tobytes()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), BLOCK.types)], schema=BLOCK)
 
 
-def subtree(leaves: pa.Table, longest: int, least_count: int) -> pa.Table:
+def subtree(blocks: pa.Table, longest: int, least_count: int) -> pa.Table:
     """Phrases of two words and more that occur ``least_count`` times, from the leaves of one group."""
-    names = ["lang", *_word_columns(longest)]
-    coded = pa.chunked_array([c for n in names for c in leaves[n].chunks], pa.string()).dictionary_encode().unify_dictionaries()
-    words = coded.chunk(0).dictionary if coded.num_chunks else pa.array([], pa.string())
-    numbers = np.concatenate([c.indices.fill_null(-1).to_numpy(zero_copy_only=False) for c in coded.chunks] or [[]]) + 1
-    columns = list(numbers.astype(np.int64).reshape(len(names), -1))
-    least, totals = leaves["least"].to_numpy(), leaves["n"].to_numpy()
+    numbers = _Numbers()
+    tables = []
+    for least, lang, words, leaves in zip(*(blocks[c].to_pylist() for c in BLOCK.names[1:])):
+        table = np.frombuffer(leaves, "<i4").reshape(longest + 1, -1)
+        # the place -1, for no word, is the last one
+        place = np.array([*map(numbers.__getitem__, words.split(" ")), 0], np.int32)
+        heads = np.tile(np.array([[least], [numbers["\n" + lang]]], np.int32), table.shape[1])
+        tables.append(np.vstack([heads, place[table[:-1]], table[-1:]]))
+    least, *columns, totals = np.hstack(tables)
     found = []
     for depth in range(2, longest + 1):
         here = (columns[depth] > 0) & (least <= depth)
-        nodes, sums = totals_by_node([c[here] for c in columns[: depth + 1]], totals[here], len(words) + 1)
+        nodes, sums = totals_by_node(
+            [c[here] for c in columns[: depth + 1]], totals[here].astype(np.int64), len(numbers.words)
+        )
         often = sums >= least_count
-        lang, *phrase = [words.take(pa.array(c[often] - 1)) for c in nodes]
-        joined = pa.compute.binary_join_element_wise(*phrase, " ")
-        found.append(pa.table({
-            "lang": lang, "phrase": joined, "words": pa.array(np.full(len(lang), depth, np.int32)), "n": sums[often],
-        }))
-    return pa.concat_tables(found)
+        for lang, *phrase, n in zip(*(c[often].tolist() for c in nodes), sums[often].tolist()):
+            found.append((numbers.words[lang][1:], " ".join([numbers.words[w] for w in phrase]), depth, n))
+    names = ["lang", "phrase", "words", "n"]
+    return pa.Table.from_pylist([dict(zip(names, f)) for f in found], pa.schema(
+        [("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("n", pa.int64())]
+    ))
 
 
 def phrase_counts(texts: DataFrame, longest: int, least_count: int) -> DataFrame:
