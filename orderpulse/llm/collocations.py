@@ -34,6 +34,8 @@ BREAKS = ".,;:!?\n\x0b\x0c\r"
 
 #: Suffixes that a group may hold before its prefix is extended.
 GROUP_SUFFIXES = 500_000
+#: A small corpus has so many groups all the same, for the workers to share.
+LEAST_GROUPS = 64
 #: Bits of the table that stands for a set of words.
 TABLE_BITS = 1 << 26
 #: Words that a worker reads before it hands on what it counted, and distinct words it numbers.
@@ -228,7 +230,7 @@ def phrase_counts(texts: DataFrame, longest: int, least_count: int) -> DataFrame
     words.where(F.col("n") >= least_count).unionByName(every).write.parquet(f"{root}/words")
     words = spark.read.parquet(f"{root}/words")
     size = words.where("phrase = ''").agg(F.sum("n")).first()[0] or 0
-    groups = max(size // GROUP_SUFFIXES, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
+    groups = max(size // GROUP_SUFFIXES, LEAST_GROUPS)
     frequent = words.where("phrase <> ''")
     leaves = suffix_leaves(
         texts, word_set(frequent), word_set(frequent.where(F.col("n") > size // groups)), groups, longest
