@@ -15,6 +15,7 @@ the cluster.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -31,7 +32,9 @@ from orderpulse.session import run_dir
 LETTERS = "a-zÀ-ÿ"
 
 #: Distinct words that a worker counts before it hands them on; bounds its memory.
-COUNTED_WORDS = 500_000
+COUNTED_WORDS = 250_000
+#: Texts that it turns into strings at once.
+READ_TEXTS = 500
 #: Words of the sorted list, and words looked up in it, taken at once.
 LISTED_WORDS = 50_000
 ASKED_WORDS = 20_000
@@ -49,11 +52,11 @@ def word_counts(docs: DataFrame, text: str = "text", least_length: int = 7, leas
             found.clear()
             return pa.RecordBatch.from_arrays(list(words), names=["word", "n"])
 
-        for batch in batches:
-            for value in strings(batch.column(0)):
-                found.update(run.findall(value.encode().lower().decode()))
-                if len(found) > COUNTED_WORDS:
-                    yield handed_on()
+        texts = (b.column(0).slice(a, READ_TEXTS) for b in batches for a in range(0, len(b), READ_TEXTS))
+        for value in itertools.chain.from_iterable(map(strings, texts)):
+            found.update(run.findall(value.encode().lower().decode()))
+            if len(found) > COUNTED_WORDS:
+                yield handed_on()
         yield handed_on()
 
     partial = docs.select(F.col(text).cast("binary").alias("text")).mapInArrow(count, "word string, n long")
