@@ -291,14 +291,29 @@ def item_dead_letters(checked_items: DataFrame) -> DataFrame:
     )
 
 
-def error_entries(failed_fields: Column) -> Column:
-    """Stored error list of an item: one {loc, type, msg} entry per failed field."""
-    return F.transform(
-        failed_fields,
-        lambda f: F.struct(
-            F.array(f).alias("loc"), F.lit("value_error").alias("type"), F.concat(F.lit("invalid "), f).alias("msg")
-        ),
+# Error type of a reject that no single field explains, by reason.
+WHOLE_ERRORS = {
+    REASON_MALFORMED: ("json_invalid", "the body isn't valid JSON"),
+    REASON_INVALID_BODY: ("invalid_body", "the body isn't an array of events"),
+    REASON_VALIDATION: ("object_type", "the item isn't an object"),
+}
+
+
+def error_entries(reason: Column, failed_fields: Column) -> Column:
+    """Stored error list of a reject: a {loc, type, msg} entry per failed field, or one
+    entry with an empty loc where the whole body or item is at fault."""
+
+    def entry(loc: Column, kind: Column, message: Column) -> Column:
+        return F.struct(loc.cast("array<string>").alias("loc"), kind.alias("type"), message.alias("msg"))
+
+    known = F.create_map(*[
+        x for name, (kind, message) in WHOLE_ERRORS.items()
+        for x in (F.lit(name), entry(F.array(), F.lit(kind), F.lit(message)))
+    ])
+    by_field = F.transform(
+        failed_fields, lambda f: entry(F.array(f), F.lit("value_error"), F.concat(F.lit("invalid "), f))
     )
+    return F.when(F.size(failed_fields) > 0, by_field).otherwise(F.array(known[reason]))
 
 
 def reply(enveloped: DataFrame, checked_items: DataFrame) -> DataFrame:

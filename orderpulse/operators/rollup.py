@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.config import DIMENSIONS
 from orderpulse.functions.numbers import MONEY_SUM
-from orderpulse.functions.time import floor_to, utc_day
+from orderpulse.functions.time import floor_to
 
 BUCKET_KEY = ("dimension", "bucket", "dim_value", "event_type")
 
@@ -92,11 +92,20 @@ def hour_buckets(events: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
-    """Final buckets from additive partials: counts and sums add up per key."""
+    """Final buckets from additive partials: counts and sums add up per key.
+
+    Partials that take events out again have negative counts; a bucket left without
+    events is dropped.
+    """
     return partials.groupBy(*BUCKET_KEY).agg(
         F.sum("event_count").cast("bigint").alias("event_count"),
         F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
-    )
+    ).where("event_count <> 0")
+
+
+def negated(partials: DataFrame) -> DataFrame:
+    """Partials that take the same events out of their buckets."""
+    return partials.withColumns({"event_count": -F.col("event_count"), "amount_sum": (-F.col("amount_sum")).cast(MONEY_SUM)})
 
 
 def rollup_hours_from_minutes(minutes: DataFrame) -> DataFrame:
@@ -112,11 +121,6 @@ def multiset_difference(left: DataFrame, right: DataFrame, left_name: str, right
     return only_left.unionByName(only_right).select("side", *cols)
 
 
-def with_bucket_day(buckets: DataFrame) -> DataFrame:
-    """Partition column of the bucket tables: the UTC day of the bucket."""
-    return buckets.withColumn("bucket_day", utc_day(F.col("bucket")))
-
-
 __all__ = [
     "BUCKET_KEY",
     "event_buckets",
@@ -125,6 +129,6 @@ __all__ = [
     "merge_partials",
     "minute_buckets",
     "multiset_difference",
+    "negated",
     "rollup_hours_from_minutes",
-    "with_bucket_day",
 ]

@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_run_dirs: set[str] = set()
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -68,4 +69,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
-    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    folder = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+    _run_dirs.add(folder)
+    return folder
+
+
+def made_here(path: str) -> bool:
+    """Whether a path is or lies in a folder that this process started itself."""
+    return any(path == d or path.startswith(f"{d}/") for d in _run_dirs)

@@ -1,30 +1,65 @@
 """Written tables of the pipeline: stored events, bucket partials, counters,
 dead letters and commit markers.
 
-Every micro-batch writes its rows under its own ``batch_id`` partition with
-dynamic partition overwrite, then writes a commit marker last.  A replayed
-batch therefore replaces its own earlier partial write instead of adding to
-it, and readers that only accept marked batches never see a half-written
-batch.  Buckets are additive partials: readers sum them per key.
+Every table is partitioned by a UTC day and by the batch that wrote the rows.  A
+batch writes its tables first and its commit marker last, in one file, so readers,
+who accept marked batches only, see all of a batch or nothing.  Batches from the
+ingest stream are numbered from 0 and add rows.  Maintenance batches have negative
+numbers and put their rows in place of older ones: their marker names a table, a
+range of days and the last ingest batch that they replace.  Compaction, expiry and
+the take-over of an existing store all work this way.  Partitions that were replaced
+are no longer read; those that this process wrote itself are also deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators.rollup import merge_partials, with_bucket_day
+from orderpulse.functions.time import utc_day
+from orderpulse.operators.rollup import merge_partials
 from orderpulse.schema import BUCKET
+from orderpulse.session import made_here
 
 EVENTS = "events"
+WITHDRAWN = "withdrawn_events"
 MINUTE_BUCKETS = "agg_minute"
 HOUR_BUCKETS = "agg_hour"
 STATS = "ingest_stats_minute"
 DEAD_LETTERS = "dead_letters"
 COMMITS = "_commits"
 
+# The time column that gives each table's day, and the partition columns before the batch.
+DAY_OF = {
+    EVENTS: "occurred_at", WITHDRAWN: "occurred_at", MINUTE_BUCKETS: "bucket", HOUR_BUCKETS: "bucket",
+    STATS: "bucket", DEAD_LETTERS: "received_at",
+}
+PARTITIONS = {t: ("dimension", "day") if t in (MINUTE_BUCKETS, HOUR_BUCKETS) else ("day",) for t in DAY_OF}
 
 MAX_RECORDS_PER_FILE = 5_000_000
+FIRST_DAY = date(1, 1, 1)
+
+#: The batch that takes over an existing store; later maintenance batches count down from here.
+TAKEN_OVER = -1
+
+COMMIT_SCHEMA = (
+    "max_seq long, inserted long, committed_at timestamp,"
+    " replaces array<struct<table: string, first: date, last: date, upto: long>>, batch_id long"
+)
+
+
+@dataclass(frozen=True)
+class Replaced:
+    """Days of a table, first to last, whose rows up to an ingest batch gave way to those of a maintenance batch."""
+
+    table: str
+    first: date
+    last: date
+    upto: int
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
@@ -37,76 +72,131 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
     )
 
 
-def write_events(df: DataFrame, root: str, batch_id: int) -> None:
-    """Stored events, partitioned by UTC day of event time, then by batch."""
-    _overwrite_partitions(df.withColumn("batch_id", F.lit(batch_id)), f"{root}/{EVENTS}", "day", "batch_id")
-
+def write_rows(df: DataFrame, root: str, table: str, batch_id: int) -> None:
+    """Rows of one batch.  A batch that runs again replaces what it wrote before."""
+    out = df.withColumn("day", utc_day(F.col(DAY_OF[table]))).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if table in (MINUTE_BUCKETS, HOUR_BUCKETS):
+        # partials are aggregated rows: one writer per (dimension, day) keeps files few
+        out = out.repartition("dimension", "day")
+    _overwrite_partitions(out, f"{root}/{table}", *PARTITIONS[table], "batch_id")
 
-def write_bucket_partials(df: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Bucket partials of one batch, partitioned by dimension and bucket day."""
-    out = with_bucket_day(df).withColumn("batch_id", F.lit(batch_id))
-    # partials are aggregated rows: one writer per (dimension, day) keeps files few
-    out = out.repartition("dimension", "bucket_day")
-    _overwrite_partitions(out, f"{root}/{table}", "dimension", "bucket_day", "batch_id")
 
-
-def write_by_batch(df: DataFrame, root: str, table: str, batch_id: int, files: int | None = None) -> None:
-    out = df.withColumn("batch_id", F.lit(batch_id))
-    if files:
-        out = out.repartition(files)
-    _overwrite_partitions(out, f"{root}/{table}", "batch_id")
-
-
-def write_commit(spark: SparkSession, root: str, batch_id: int, max_seq: int | None, rows: int) -> None:
+def write_commit(
+    spark: SparkSession, root: str, batch_id: int, max_seq: int | None, rows: int, replaces: Sequence[Replaced] = ()
+) -> None:
     """Commit marker of one batch, written after all of its tables."""
-    marker = spark.createDataFrame(
-        [(batch_id, max_seq, rows)], "batch_id long, max_seq long, inserted long"
-    ).withColumn("committed_at", F.current_timestamp())
-    _overwrite_partitions(marker, f"{root}/{COMMITS}", "batch_id")
+    places = [(r.table, r.first, r.last, r.upto) for r in replaces]
+    marker = spark.createDataFrame([(max_seq, rows, None, places, batch_id)], COMMIT_SCHEMA).withColumn(
+        "committed_at", F.current_timestamp()
+    )
+    _overwrite_partitions(marker.coalesce(1), f"{root}/{COMMITS}", "batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _file_system(spark: SparkSession, path: str):
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
-COMMIT_SCHEMA = "max_seq long, inserted long, committed_at timestamp, batch_id long"
+def table_exists(spark: SparkSession, root: str, table: str) -> bool:
+    files, at = _file_system(spark, f"{root}/{table}")
+    return files.exists(at)
 
 
 def commits(spark: SparkSession, root: str) -> DataFrame:
-    path = f"{root}/{COMMITS}"
-    if not _exists(spark, path):
+    if not table_exists(spark, root, COMMITS):
         return spark.createDataFrame([], COMMIT_SCHEMA)
-    return spark.read.schema(COMMIT_SCHEMA).parquet(path)
+    return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/{COMMITS}")
+
+
+def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
+    return not commits(spark, root).where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def last_committed(spark: SparkSession, root: str) -> DataFrame:
-    """One row: the newest committed batch and the largest committed sequence number."""
+    """One row: the newest ingest batch and the largest committed sequence number."""
     return commits(spark, root).agg(
-        F.max("batch_id").alias("batch_id"), F.max("max_seq").alias("max_seq")
+        F.max(F.when(F.col("batch_id") >= 0, F.col("batch_id"))).alias("batch_id"), F.max("max_seq").alias("max_seq")
     )
 
 
-def read_committed(spark: SparkSession, root: str, table: str, schema=None) -> DataFrame:
-    """Rows of a written table restricted to committed batches (left semi join
-    against the small marker table, broadcast by size)."""
-    path = f"{root}/{table}"
-    if not _exists(spark, path):
+def next_maintenance_batch(spark: SparkSession, root: str) -> int:
+    return min(commits(spark, root).agg(F.min("batch_id")).first()[0] or 0, TAKEN_OVER) - 1
+
+
+def replacements(spark: SparkSession, root: str, table: str) -> list[tuple[int, Replaced]]:
+    """What maintenance batches replaced in a table; one entry for each run and range of days."""
+    rows = commits(spark, root).where("batch_id < 0").select("batch_id", F.explode("replaces").alias("r"))
+    return [
+        (r.batch_id, Replaced(r.table, r.first, r.last, r.upto))
+        for r in rows.where(F.col("r.table") == table).select("batch_id", "r.*").collect()
+    ]
+
+
+def live(replaced: list[tuple[int, Replaced]]) -> Column:
+    """Condition for rows that no maintenance batch replaced.
+
+    It reads partition columns only, so Spark doesn't open the files of other partitions.
+    """
+    batch, kept = F.col("batch_id"), F.lit(True)
+    for by, r in replaced:
+        newer = F.when(batch >= 0, batch > r.upto).otherwise(batch <= by)
+        kept = kept & (~F.col("day").between(F.lit(r.first), F.lit(r.last)) | newer)
+    return kept
+
+
+def read_committed(
+    spark: SparkSession, root: str, table: str, schema=None, upto: int | None = None
+) -> DataFrame:
+    """Rows of a written table that count: committed, not replaced, and from ingest
+    batches up to ``upto`` if given.  The markers are one small row for each batch."""
+    if not table_exists(spark, root, table):
         if schema is None:
-            raise FileNotFoundError(path)
+            raise FileNotFoundError(f"{root}/{table}")
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(path)
+    rows = spark.read.parquet(f"{root}/{table}").where(live(replacements(spark, root, table)))
     marked = commits(spark, root).select("batch_id")
+    if upto is not None:
+        rows, marked = rows.where(F.col("batch_id") <= upto), marked.where(F.col("batch_id") <= upto)
     return rows.join(marked, "batch_id", "left_semi")
 
 
-def read_buckets(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_events(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Stored events without those withdrawn because an earlier arrival came in later."""
+    events = read_committed(spark, root, EVENTS, upto=upto)
+    if not table_exists(spark, root, WITHDRAWN):
+        return events
+    gone = read_committed(spark, root, WITHDRAWN, upto=upto).select("day", "seq")
+    return events.join(gone, ["day", "seq"], "left_anti")
+
+
+def read_buckets(spark: SparkSession, root: str, table: str, upto: int | None = None) -> DataFrame:
     """Final buckets: committed partials summed per key."""
-    partials = read_committed(spark, root, table, BUCKET)
-    return merge_partials(partials)
+    return merge_partials(read_committed(spark, root, table, BUCKET, upto))
+
+
+def read_stats(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame:
+    """Accepted, duplicate and rejected events of each ingest minute."""
+    return read_committed(spark, root, STATS, upto=upto).groupBy("bucket").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("accepted", "duplicates", "rejected")]
+    )
 
 
-def committed_table_exists(spark: SparkSession, root: str, table: str) -> bool:
-    return _exists(spark, f"{root}/{table}")
+def delete_replaced(spark: SparkSession, root: str, table: str) -> int:
+    """Delete partition folders that are no longer read; returns how many.
+
+    Only folders that this process wrote itself are deleted.  Those of an older store
+    stay, unread, until whoever owns the storage removes them.
+    """
+    if not made_here(root):
+        return 0
+    replaced = replacements(spark, root, table)
+    pattern = "/".join(f"{c}=*" for c in (*PARTITIONS[table], "batch_id"))
+    files, at = _file_system(spark, f"{root}/{table}/{pattern}")
+    gone = 0
+    for status in files.globStatus(at) or []:
+        folder = status.getPath()
+        batch, day = int(folder.getName().split("=")[1]), date.fromisoformat(folder.getParent().getName().split("=")[1])
+        if any(r.first <= day <= r.last and (batch <= r.upto if batch >= 0 else batch > by) for by, r in replaced):
+            files.delete(folder, True)
+            gone += 1
+    return gone

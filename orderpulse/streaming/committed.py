@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators.rollup import merge_partials
-from orderpulse.schema import BUCKET
 from orderpulse.sources import store as tables
 
 
@@ -24,28 +22,20 @@ class CommittedReader:
         self.batch_id = bound["batch_id"]
         self.through_seq = bound["max_seq"]
 
-    def _read(self, table: str, schema=None) -> DataFrame:
-        rows = tables.read_committed(self.spark, self.root, table, schema)
-        if self.batch_id is None:
-            return rows.where(F.lit(False))
-        return rows.where(F.col("batch_id") <= F.lit(self.batch_id))
-
     def events(self) -> DataFrame:
-        return self._read(tables.EVENTS)
+        return tables.read_events(self.spark, self.root, self.batch_id)
 
     def minute_buckets(self) -> DataFrame:
-        return merge_partials(self._read(tables.MINUTE_BUCKETS, BUCKET))
+        return tables.read_buckets(self.spark, self.root, tables.MINUTE_BUCKETS, self.batch_id)
 
     def hour_buckets(self) -> DataFrame:
-        return merge_partials(self._read(tables.HOUR_BUCKETS, BUCKET))
+        return tables.read_buckets(self.spark, self.root, tables.HOUR_BUCKETS, self.batch_id)
 
     def stats(self) -> DataFrame:
-        return self._read(tables.STATS).groupBy("bucket").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("accepted", "duplicates", "rejected")]
-        )
+        return tables.read_stats(self.spark, self.root, self.batch_id)
 
     def dead_letters(self) -> DataFrame:
-        return self._read(tables.DEAD_LETTERS)
+        return tables.read_committed(self.spark, self.root, tables.DEAD_LETTERS, upto=self.batch_id)
 
     def summary(self) -> DataFrame:
         """One row tying the committed bound to what each table shows."""

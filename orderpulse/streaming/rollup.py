@@ -1,80 +1,54 @@
-"""Streaming minute rollup over newly stored events.
-
-The stored-events table written by an ingest job is read as a file stream;
-bucket rows are maintained by Spark's stateful streaming aggregation in
-update mode with an event-time watermark on the bucket longer than the
-accepted event age, so late rows up to seven days old still update their
-own bucket while older state is evicted.  Each micro-batch emits the new
-values of the buckets it changed; the sink keeps the newest value per key.
+"""Streaming minute rollup over committed events.
+
+Each commit of an ingest job is published as one small file: its minute partials,
+which already count every event once, withdrawn ones with a minus.  A file appears in
+one step and only after its commit, and a commit that was published isn't published
+again, so a micro-batch of the ingest job that runs twice counts once.  Spark's
+streaming aggregation adds the partials up per bucket, with a watermark longer than the
+accepted event age: late events still update their own bucket, older state is dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderpulse.config import DIMENSIONS, MAX_EVENT_AGE, MAX_FUTURE_SKEW
 from orderpulse.functions.numbers import MONEY_SUM
-from orderpulse.functions.time import floor_to
-from orderpulse.operators.rollup import BUCKET_KEY, grouping_sets_rollup
-from orderpulse.schema import STORED_EVENT
-
-# State is kept a little longer than the accepted age plus future skew.
-WATERMARK_DELAY = f"{int((MAX_EVENT_AGE + MAX_FUTURE_SKEW).total_seconds()) + 300} seconds"
-
-STORED_FILES = T.StructType(
-    [T.StructField("seq", T.LongType())]
-    + [f for f in STORED_EVENT.fields if f.name != "day"]
-    + [T.StructField("day", T.DateType()), T.StructField("batch_id", T.IntegerType())]
-)
-
-
-def streaming_buckets(stored_stream: DataFrame, unit_seconds: int = 60) -> DataFrame:
-    staged = stored_stream.select(
-        floor_to(F.col("occurred_at"), unit_seconds).alias("bucket"), "event_type", "amount_mad", *DIMENSIONS
-    ).withWatermark("bucket", WATERMARK_DELAY)
-    return grouping_sets_rollup(
-        staged,
-        ["bucket", "event_type"],
-        DIMENSIONS,
-        {"event_count": F.count(F.lit(1)), "amount_sum": F.sum("amount_mad").cast(MONEY_SUM)},
+from orderpulse.operators.rollup import BUCKET_KEY
+from orderpulse.schema import BUCKET
+from orderpulse.sources import store as tables
+from orderpulse.streaming.updates import STATE_DELAY, newest_rows, run_updates
+
+CHANGE = T.StructType([*BUCKET.fields, T.StructField("batch_id", T.LongType())])
+
+
+def publish_commits(spark: SparkSession, root: str, changes: str) -> None:
+    """Write the minute partials of every ingest commit that isn't in ``changes`` yet, one file for each.
+
+    To be called before the days of a commit are compacted.
+    """
+    published = spark.createDataFrame([], "batch_id long")
+    if tables.table_exists(spark, changes, ""):
+        published = spark.read.schema(CHANGE).parquet(changes).select("batch_id").distinct()
+    due = tables.commits(spark, root).where("batch_id >= 0").join(published, "batch_id", "left_anti")
+    partials = tables.read_committed(spark, root, tables.MINUTE_BUCKETS, BUCKET)
+    for (batch_id,) in due.select("batch_id").orderBy("batch_id").collect():
+        rows = partials.where(F.col("batch_id") == batch_id).select(*CHANGE.fieldNames())
+        rows.coalesce(1).write.mode("append").parquet(changes)
+
+
+def streaming_buckets(changes: DataFrame) -> DataFrame:
+    """Sums per bucket, for output in update mode.  A bucket that lost all its events comes out with a count of 0."""
+    return changes.withWatermark("bucket", STATE_DELAY).groupBy(*BUCKET_KEY).agg(
+        F.sum("event_count").cast("bigint").alias("event_count"),
+        F.sum("amount_sum").cast(MONEY_SUM).alias("amount_sum"),
     )
 
 
-def run_rollup_stream(spark: SparkSession, events_path: str, out_path: str, checkpoint: str) -> None:
-    """Run the streaming rollup until all stored-event files are consumed."""
-    source = spark.readStream.schema(STORED_FILES).parquet(events_path)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(out_path)
-        )
-
-    query = (
-        streaming_buckets(source)
-        .writeStream.outputMode("update")
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def latest_buckets(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final buckets: the value emitted by the newest micro-batch for each key."""
-    rows = spark.read.parquet(out_path)
-    newest = W.partitionBy(*BUCKET_KEY)
-    return (
-        rows.withColumn("_last", F.max("batch_id").over(newest))
-        .where(F.col("batch_id") == F.col("_last"))
-        .select(*BUCKET_KEY, F.col("event_count").cast("bigint"), F.col("amount_sum").cast(MONEY_SUM))
-    )
+def run_rollup_stream(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Bring the buckets under ``out`` up to the last commit of the ingest job at ``root``; returns them."""
+    publish_commits(spark, root, f"{out}/changes")
+    changes = spark.readStream.schema(CHANGE).parquet(f"{out}/changes")
+    run_updates(streaming_buckets(changes), f"{out}/buckets", f"{out}/_checkpoint")
+    return newest_rows(spark, f"{out}/buckets", BUCKET_KEY).where("event_count <> 0")
