@@ -10,11 +10,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orderpulse.config import (
-    DEAD_LETTER_RETENTION,
     FEED_SIZE,
-    MAX_EVENT_AGE,
-    MAX_FUTURE_SKEW,
-    RAW_RETENTION,
     WINDOW_MINUTES,
 )
 from orderpulse.functions.numbers import MONEY_SUM, ratio
@@ -34,7 +30,6 @@ from orderpulse.functions.time import (
 from orderpulse.operators import dashboard as dash
 from orderpulse.operators.health import events_per_second, freshness
 from orderpulse.operators.rollup import grouping_sets_rollup
-from orderpulse.session import run_dir
 from orderpulse.sources.tables import dead_letters, event_store
 
 DEFAULT_NOW = "2026-05-13 20:30:00"
@@ -255,95 +250,6 @@ def missing_day_partitions(spark: SparkSession, data_dir: str, now: str = RETENT
     return days.join(present, "day", "left_anti")
 
 
-def backfill_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the store into a table partitioned by UTC day, keeping sequence numbers.
-
-    The copy is written with dynamic partition overwrite, so running it again
-    leaves it unchanged; a marker records the copied maximum seq, above which
-    new commits continue numbering.
-    """
-    root = run_dir(spark, "backfill")
-    copy_day_partitioned(event_store(spark, data_dir), root)
-    return spark.read.parquet(f"{root}/events").select(
-        "seq",
-        "event_id",
-        "order_id",
-        "event_type",
-        "occurred_at",
-        "ingested_at",
-        "amount_mad",
-        "category",
-        "city",
-        "payment_method",
-        "customer_id",
-        "day",
-    )
-
-
-def copy_day_partitioned(store: DataFrame, root: str) -> None:
-    """Write stored events to ``<root>/events`` partitioned by day and record
-    the next free sequence number in ``<root>/_sequence``."""
-    with_day = _with_day(store)
-    (
-        with_day.repartition("day")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{root}/events")
-    )
-    (
-        with_day.agg(F.max("seq").alias("max_seq"))
-        .select(F.coalesce(F.col("max_seq") + 1, F.lit(1)).alias("next_seq"))
-        .write.mode("overwrite")
-        .parquet(f"{root}/_sequence")
-    )
-
-
-def check_retention_settings(raw_retention: timedelta = RAW_RETENTION) -> None:
-    """Raw events must outlive the accepted event age, or dedup could accept a re-delivery."""
-    if raw_retention <= MAX_EVENT_AGE + MAX_FUTURE_SKEW:
-        raise ValueError(
-            f"raw retention {raw_retention} must exceed the accepted event age {MAX_EVENT_AGE}"
-        )
-
-
-def retention_job(spark: SparkSession, data_dir: str, now: str = RETENTION_NOW) -> DataFrame:
-    """Expire stored events by whole day and dead letters by row; report counts per table.
-
-    The job works on day-partitioned copies it writes itself in this run:
-    expired day partitions are simply not carried over, dead letters are
-    rewritten without expired rows.  The reported counts come from one
-    aggregation per table.
-    """
-    check_retention_settings()
-    events_cutoff = _cutoff(now, RAW_RETENTION)
-    letters_cutoff = _cutoff(now, DEAD_LETTER_RETENTION)
-    root = run_dir(spark, "retention")
-
-    events = _with_day(event_store(spark, data_dir)).withColumn("_expired", expired_day_flag(events_cutoff))
-    (
-        events.where(~F.col("_expired"))
-        .drop("_expired")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(f"{root}/events")
-    )
-    letters = dead_letters(spark, data_dir).withColumn(
-        "_expired", F.col("received_at") < ts_lit(letters_cutoff)
-    )
-    letters.where(~F.col("_expired")).drop("_expired").write.mode("overwrite").parquet(f"{root}/dead_letters")
-
-    def counts(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(
-            F.lit(name).alias("table_name"),
-            F.count_if(F.col("_expired")).cast("bigint").alias("rows_removed"),
-            F.count_if(~F.col("_expired")).cast("bigint").alias("rows_kept"),
-        )
-
-    return counts(events, "event_store").unionByName(counts(letters, "dead_letter_archive"))
-
-
 def live_feed_events(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW, k: int = FEED_SIZE) -> DataFrame:
     """The k most recently committed events as of `now`, newest first, no customer data."""
     committed = event_store(spark, data_dir).where(F.col("ingested_at") <= ts_lit(as_utc(now)))
@@ -363,9 +269,6 @@ def live_feed_events(spark: SparkSession, data_dir: str, now: str = DEFAULT_NOW,
 
 __all__ = [
     "MONEY_SUM",
-    "backfill_day_partitions",
-    "check_retention_settings",
-    "copy_day_partitioned",
     "daily_kpis",
     "dead_letter_rate_by_hour",
     "dimension_kpis_by_day",
@@ -376,7 +279,6 @@ __all__ = [
     "kpi_history_per_minute",
     "live_feed_events",
     "missing_day_partitions",
-    "retention_job",
     "store_integrity_counts",
 ]
 

@@ -41,9 +41,10 @@ DAY_OF = {
 PARTITIONS = {t: ("dimension", "day") if t in (MINUTE_BUCKETS, HOUR_BUCKETS) else ("day",) for t in DAY_OF}
 
 MAX_RECORDS_PER_FILE = 5_000_000
-FIRST_DAY = date(1, 1, 1)
+# A day before all others.
+FIRST_DAY = date(1900, 1, 1)
 
-#: The batch that takes over an existing store; later maintenance batches count down from here.
+#: The batch that takes over an existing store; other maintenance batches have smaller numbers, newer ones the smallest.
 TAKEN_OVER = -1
 
 COMMIT_SCHEMA = (
@@ -75,9 +76,9 @@ def _overwrite_partitions(df: DataFrame, path: str, *partition_cols: str) -> Non
 def write_rows(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     """Rows of one batch.  A batch that runs again replaces what it wrote before."""
     out = df.withColumn("day", utc_day(F.col(DAY_OF[table]))).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    if table in (MINUTE_BUCKETS, HOUR_BUCKETS):
-        # partials are aggregated rows: one writer per (dimension, day) keeps files few
-        out = out.repartition("dimension", "day")
+    if batch_id < 0 or table in (MINUTE_BUCKETS, HOUR_BUCKETS):
+        # few files for each partition; adaptive execution splits large partitions over tasks
+        out = out.hint("rebalance", *[F.col(c) for c in PARTITIONS[table]])
     _overwrite_partitions(out, f"{root}/{table}", *PARTITIONS[table], "batch_id")
 
 
@@ -119,17 +120,18 @@ def last_committed(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def next_maintenance_batch(spark: SparkSession, root: str) -> int:
-    return min(commits(spark, root).agg(F.min("batch_id")).first()[0] or 0, TAKEN_OVER) - 1
-
-
 def replacements(spark: SparkSession, root: str, table: str) -> list[tuple[int, Replaced]]:
-    """What maintenance batches replaced in a table; one entry for each run and range of days."""
+    """What maintenance batches replaced in a table; one entry for each run and range of days.
+
+    Entries that lie within a newer one are left out, so there are about as many as days
+    since the last expiry.
+    """
     rows = commits(spark, root).where("batch_id < 0").select("batch_id", F.explode("replaces").alias("r"))
-    return [
-        (r.batch_id, Replaced(r.table, r.first, r.last, r.upto))
-        for r in rows.where(F.col("r.table") == table).select("batch_id", "r.*").collect()
-    ]
+    found: list[tuple[int, Replaced]] = []
+    for r in rows.where(F.col("r.table") == table).select("batch_id", "r.*").orderBy("batch_id").collect():
+        if not any(f.first <= r.first and r.last <= f.last and r.upto <= f.upto for _, f in found):
+            found.append((r.batch_id, Replaced(r.table, r.first, r.last, r.upto)))
+    return found
 
 
 def live(replaced: list[tuple[int, Replaced]]) -> Column:

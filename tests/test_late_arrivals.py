@@ -87,12 +87,12 @@ def test_streaming_state_keeps_the_first_arrival(spark, order):
     assert [r.failed_fields for r in DedupJob(spark, root).rejected().collect()] == [["amount_mad"]]
 
 
-def test_state_outlives_the_accepted_age(spark):
+def test_state_outlives_the_accepted_age(spark, monkeypatch):
     root = run_dir(spark, "test_age")
     job = DedupJob(spark, root)
     week = 7 * 24 * 60
-    FILES["old"] = [delivery(5, 0, "Rabat", 1)]
-    FILES["new"] = [delivery(6, week, "Fes", 2, occurred=NOON + timedelta(days=7, minutes=5))]
-    FILES["resent"] = [delivery(5, week, "Agadir", 3)]
+    monkeypatch.setitem(FILES, "old", [delivery(5, 0, "Rabat", 1)])
+    monkeypatch.setitem(FILES, "new", [delivery(6, week, "Fes", 2, occurred=NOON + timedelta(days=7, minutes=5))])
+    monkeypatch.setitem(FILES, "resent", [delivery(5, week, "Agadir", 3)])
     run_files(spark, job, f"{root}/in", ["old", "new", "resent"])
     assert {r.city for r in job.events().collect()} == {"Rabat", "Fes"}
