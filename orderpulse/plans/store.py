@@ -30,6 +30,7 @@ from orderpulse.functions.time import (
 from orderpulse.operators import dashboard as dash
 from orderpulse.operators.health import events_per_second, freshness
 from orderpulse.operators.rollup import grouping_sets_rollup
+from orderpulse.operators.rows import one_row
 from orderpulse.sources.tables import dead_letters, event_store
 
 DEFAULT_NOW = "2026-05-13 20:30:00"
@@ -38,14 +39,6 @@ HISTORY_FROM = "2026-05-04 00:00:00"
 HISTORY_TO = "2026-05-13 23:59:00"
 
 
-def _combine_one_row(*parts: DataFrame) -> DataFrame:
-    """Combine one-row frames with disjoint columns into one row (union + first non-null)."""
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part, allowMissingColumns=True)
-    return combined.agg(*[F.first(c, ignorenulls=True).alias(c) for c in combined.columns])
-
-
 def store_integrity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, distinct keys, ids and sequence numbers, reused ids and max seq.
 
@@ -65,7 +58,7 @@ def store_integrity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     seqs = store.groupBy("seq").agg(F.lit(1).alias("one")).agg(
         F.count("seq").cast("bigint").alias("distinct_seq"), F.max("seq").alias("max_seq")
     )
-    one = _combine_one_row(ids, seqs)
+    one = one_row(ids, seqs)
     return one.select(
         F.coalesce("row_count", F.lit(0)).cast("bigint").alias("row_count"),
         F.coalesce("distinct_keys", F.lit(0)).cast("bigint").alias("distinct_keys"),

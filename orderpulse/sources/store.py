@@ -114,10 +114,8 @@ def is_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
 
 
 def last_committed(spark: SparkSession, root: str) -> DataFrame:
-    """One row: the newest ingest batch and the largest committed sequence number."""
-    return commits(spark, root).agg(
-        F.max(F.when(F.col("batch_id") >= 0, F.col("batch_id"))).alias("batch_id"), F.max("max_seq").alias("max_seq")
-    )
+    """One row: the newest ingest batch (TAKEN_OVER if there is none yet) and the largest committed sequence number."""
+    return commits(spark, root).agg(F.max("batch_id").alias("batch_id"), F.max("max_seq").alias("max_seq"))
 
 
 def replacements(spark: SparkSession, root: str, table: str) -> list[tuple[int, Replaced]]:

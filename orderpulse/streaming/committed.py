@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.operators.rows import one_row
 from orderpulse.sources import store as tables
 
 
@@ -52,11 +53,7 @@ class CommittedReader:
             ),
             self.dead_letters().agg(F.count(F.lit(1)).alias("dead_letters")),
         ]
-        combined = parts[0]
-        for p in parts[1:]:
-            combined = combined.unionByName(p, allowMissingColumns=True)
-        one = combined.agg(*[F.first(c, ignorenulls=True).alias(c) for c in combined.columns])
-        return one.select(
+        return one_row(*parts).select(
             F.lit(self.batch_id).cast("bigint").alias("committed_batch_id"),
             F.lit(self.through_seq).cast("bigint").alias("through_seq"),
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in (
