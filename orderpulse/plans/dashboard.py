@@ -14,12 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.config import RATE_WINDOW_SECONDS, SERIES_HOURS, WINDOW_MINUTES
-from orderpulse.functions.numbers import ratio
-from orderpulse.functions.time import HOUR, as_utc, floor_instant, ts_lit
+from orderpulse.functions.time import HOUR, as_utc, floor_instant
 from orderpulse.operators import dashboard as dash
-from orderpulse.operators.health import events_per_second, freshness
 from orderpulse.operators.rollup import event_buckets
-from orderpulse.session import shared_dir
+from orderpulse.operators.snapshot import SnapshotTimes, arrival_facts, bucket_rows, snapshot, window_parts
 from orderpulse.sources.tables import dead_letters, event_store
 
 DEFAULT_NOW = "2026-05-13 20:30:00"
@@ -125,12 +123,6 @@ def top_cities_share(
     return dash.top_share(_rank(spark, data_dir, "city", now, n), k)
 
 
-def _as_array(df: DataFrame, order_col: str, fields: list[str], name: str) -> DataFrame:
-    """Fold the (small, bounded) rows of one snapshot part into one sorted array."""
-    packed = F.struct(F.col(order_col).alias("_k"), F.struct(*fields).alias("v"))
-    return df.agg(F.transform(F.array_sort(F.collect_list(packed)), lambda x: x["v"]).alias(name))
-
-
 def metrics_snapshot_document(
     spark: SparkSession,
     data_dir: str,
@@ -138,111 +130,15 @@ def metrics_snapshot_document(
     n: int = WINDOW_MINUTES,
     h: int = SERIES_HOURS,
 ) -> DataFrame:
-    """The whole dashboard snapshot as one nested row.
-
-    The event-time range covering the 24-hour series and both KPI windows is
-    rolled into minute buckets once; every part reads that
-    small cube, checkpointed once to the shared folder.  Parts are one-row frames combined by union and a global
-    first-non-null aggregate, so no join is needed to assemble them.
-    """
-    t = as_utc(now)
-    w = _window(t, n)
-    p = w.previous()
-    first_hour, last_hour = _hour_range(t, h)
-    lo = min(p.start, first_hour)
-    hi = max(w.end_exclusive, last_hour + timedelta(hours=1))
-    store = event_store(spark, data_dir)
-    shared_dir(spark)
-    cube = event_buckets(dash.events_between(store, lo, hi), 60).checkpoint(eager=True)
-    return assemble_snapshot(spark, cube, store, dead_letters(spark, data_dir), t, n, h)
-
-
-def assemble_snapshot(
-    spark: SparkSession,
-    cube: DataFrame,
-    store: DataFrame,
-    letters: DataFrame,
-    now: datetime,
-    n: int = WINDOW_MINUTES,
-    h: int = SERIES_HOURS,
-) -> DataFrame:
-    """Build the snapshot row from a minute-bucket cube, stored events (seq,
-    occurred_at, ingested_at) and dead letters (received_at), all as of `now`."""
-    t = as_utc(now)
-    w = _window(t, n)
-    p = w.previous()
-    first_hour, last_hour = _hour_range(t, h)
-
-    def struct_of(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.struct(*dash.KPI_COLUMNS).alias(name))
-
-    minute_series = dash.dense_series(spark, cube, w.start, w.current, timedelta(minutes=1))
-    hour_series = dash.dense_series(spark, cube, first_hour, last_hour, timedelta(hours=1))
-    statuses = dash.orders_by_status(spark, cube, w)
-    series_fields = ["bucket", "revenue_mad", "orders", "cancelled"]
-    rank_fields = ["name", "revenue_mad", "orders"]
-
-    committed = store.where(F.col("ingested_at") <= ts_lit(t))
-    through = committed.agg(F.max("seq").alias("through_seq"))
-    accepted = store.where(F.col("ingested_at").between(ts_lit(w.start), ts_lit(t))).agg(
-        F.count(F.lit(1)).alias("_accepted")
-    )
-    rejected = letters.where(F.col("received_at").between(ts_lit(w.start), ts_lit(t))).agg(
-        F.count(F.lit(1)).alias("_rejected")
-    )
-    eps = events_per_second(spark, store, t, t).select(F.col("events_per_second"))
-    fresh = freshness(store, t).select("freshness_lag_ms")
-
-    parts = [
-        struct_of(dash.window_kpis(cube, w), "kpis"),
-        struct_of(dash.window_kpis(cube, p), "previous_kpis"),
-        _as_array(minute_series, "bucket", series_fields, "revenue_per_minute"),
-        _as_array(hour_series, "bucket", series_fields, "revenue_per_hour"),
-        _as_array(statuses, "position", ["status", "event_count"], "orders_by_status"),
-        _as_array(dash.ranking(cube, "category", w), "rank", rank_fields, "top_categories"),
-        _as_array(dash.ranking(cube, "city", w), "rank", rank_fields, "top_cities"),
-        _as_array(dash.ranking(cube, "payment_method", w), "rank", rank_fields, "payment_methods"),
-        through,
-        accepted,
-        rejected,
-        eps,
-        fresh,
-    ]
-    combined = parts[0]
-    for part in parts[1:]:
-        combined = combined.unionByName(part, allowMissingColumns=True)
-    names = combined.columns
-    one = combined.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
-    return one.select(
-        ts_lit(t).alias("generated_at"),
-        F.col("through_seq").cast("bigint").alias("through_seq"),
-        F.lit(n).cast("int").alias("window_minutes"),
-        "kpis",
-        "previous_kpis",
-        "revenue_per_minute",
-        "revenue_per_hour",
-        "orders_by_status",
-        "top_categories",
-        "top_cities",
-        "payment_methods",
-        F.struct(
-            F.col("events_per_second").cast("double").alias("events_per_second"),
-            ratio(F.col("_rejected"), F.col("_accepted") + F.col("_rejected"), 4).alias("dead_letter_rate"),
-            F.col("freshness_lag_ms").cast("double").alias("freshness_lag_ms"),
-        ).alias("health"),
-    )
-
-
-def snapshot_json(snapshot: DataFrame) -> DataFrame:
-    """Serialise a snapshot row as one JSON document (money already DOUBLE)."""
-    return snapshot.select(
-        F.col("generated_at"), F.col("through_seq"), F.to_json(F.struct(*snapshot.columns)).alias("document")
-    )
+    """The whole dashboard snapshot as one nested row."""
+    times = SnapshotTimes(as_utc(now), n, h)
+    events = event_store(spark, data_dir)
+    facts = arrival_facts(events, dead_letters(spark, data_dir), times)
+    return snapshot(window_parts(bucket_rows(events, times), times), facts, times)
 
 
 __all__ = [
     "DEFAULT_NOW",
-    "assemble_snapshot",
     "RATE_WINDOW_SECONDS",
     "breakdown_window",
     "kpi_relative_change",
@@ -255,7 +151,6 @@ __all__ = [
     "rank_payment_methods",
     "revenue_per_hour_dense",
     "revenue_per_minute_dense",
-    "snapshot_json",
     "top_cities_share",
     "totals_by_event_type",
 ]

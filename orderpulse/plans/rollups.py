@@ -24,7 +24,7 @@ def _rollup_job(spark: SparkSession, data_dir: str, unit: int, table: str) -> Da
     root = run_dir(spark, f"{table}_job")
     partials = event_buckets(event_store(spark, data_dir), unit)
     tables.write_rows(partials, root, table, batch_id=0)
-    tables.write_commit(spark, root, 0, None, 0)
+    tables.write_commit(spark, root, 0)
     return tables.read_buckets(spark, root, table)
 
 

@@ -20,8 +20,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderpulse.config import RATE_WINDOW_SECONDS
 from orderpulse.functions.time import utc_day
 from orderpulse.operators.rollup import merge_partials
+from orderpulse.operators.rows import one_row
 from orderpulse.schema import BUCKET
 from orderpulse.session import made_here
 
@@ -48,7 +50,8 @@ FIRST_DAY = date(1900, 1, 1)
 TAKEN_OVER = -1
 
 COMMIT_SCHEMA = (
-    "max_seq long, inserted long, committed_at timestamp,"
+    "max_seq long, inserted long, committed_at timestamp, first_arrival timestamp, newest_event_at timestamp,"
+    " arrivals array<struct<second: timestamp, events: long>>,"
     " replaces array<struct<table: string, first: date, last: date, upto: long>>, batch_id long"
 )
 
@@ -83,23 +86,44 @@ def write_rows(df: DataFrame, root: str, table: str, batch_id: int) -> None:
 
 
 def write_commit(
-    spark: SparkSession, root: str, batch_id: int, max_seq: int | None, rows: int, replaces: Sequence[Replaced] = ()
+    spark: SparkSession, root: str, batch_id: int, events: DataFrame | None = None, withdrawn: int = 0,
+    replaces: Sequence[Replaced] = (),
 ) -> None:
-    """Commit marker of one batch, written after all of its tables."""
-    places = [(r.table, r.first, r.last, r.upto) for r in replaces]
-    marker = spark.createDataFrame([(max_seq, rows, None, places, batch_id)], COMMIT_SCHEMA).withColumn(
-        "committed_at", F.current_timestamp()
+    """Commit marker of one batch, written after all of its tables.
+
+    It sums up the new ``events``, so that readers who want to know how far the store has
+    come needn't read them: their number less ``withdrawn`` ones, the largest sequence
+    number, the first arrival, the newest event time, and the arrivals of the last seconds.
+    """
+    events = spark.createDataFrame([], "seq long, occurred_at timestamp, ingested_at timestamp") if events is None else events
+    second = F.timestamp_seconds(F.ceil(F.unix_micros("ingested_at") / 1_000_000))
+    per_second = events.groupBy(second.alias("second")).agg(
+        F.count(F.lit(1)).alias("events"), F.max("seq").alias("max_seq"), F.min("ingested_at").alias("first_arrival"),
+        F.max("occurred_at").alias("newest_event_at"),
     )
+    newest = per_second.orderBy(F.desc("second")).limit(RATE_WINDOW_SECONDS)
+    places = F.array(*[
+        F.struct(F.lit(r.table).alias("table"), F.lit(r.first).alias("first"), F.lit(r.last).alias("last"), F.lit(r.upto).cast("long").alias("upto"))
+        for r in replaces
+    ]) if replaces else F.array().cast("array<struct<table: string, first: date, last: date, upto: long>>")
+    marker = one_row(
+        per_second.agg(
+            F.max("max_seq").alias("max_seq"), (F.coalesce(F.sum("events"), F.lit(0)) - withdrawn).alias("inserted"),
+            F.current_timestamp().alias("committed_at"), F.min("first_arrival").alias("first_arrival"),
+            F.max("newest_event_at").alias("newest_event_at"),
+        ),
+        newest.agg(F.collect_list(F.struct("second", "events")).alias("arrivals")),
+    ).select("*", places.alias("replaces"), F.lit(batch_id).cast("long").alias("batch_id"))
     _overwrite_partitions(marker.coalesce(1), f"{root}/{COMMITS}", "batch_id")
 
 
-def _file_system(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
     return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
 
 
 def table_exists(spark: SparkSession, root: str, table: str) -> bool:
-    files, at = _file_system(spark, f"{root}/{table}")
+    files, at = file_system(spark, f"{root}/{table}")
     return files.exists(at)
 
 
@@ -191,7 +215,7 @@ def delete_replaced(spark: SparkSession, root: str, table: str) -> int:
         return 0
     replaced = replacements(spark, root, table)
     pattern = "/".join(f"{c}=*" for c in (*PARTITIONS[table], "batch_id"))
-    files, at = _file_system(spark, f"{root}/{table}/{pattern}")
+    files, at = file_system(spark, f"{root}/{table}/{pattern}")
     gone = 0
     for status in files.globStatus(at) or []:
         folder = status.getPath()

@@ -68,8 +68,7 @@ def take_over(events: DataFrame, root: str, letters: DataFrame | None = None) ->
         (tables.HOUR_BUCKETS, hour_buckets(events)), (tables.STATS, stats),
     ):
         tables.write_rows(rows, root, table, tables.TAKEN_OVER)
-    newest, count = events.agg(F.max("seq"), F.count(F.lit(1))).first()
-    tables.write_commit(spark, root, tables.TAKEN_OVER, newest, count)
+    tables.write_commit(spark, root, tables.TAKEN_OVER, events)
 
 
 def _ranges(days: Iterable[date]) -> list[tuple[date, date]]:
@@ -114,7 +113,7 @@ def compact_buckets(spark: SparkSession, root: str, now: str | datetime) -> None
 
 def _commit(spark: SparkSession, root: str, by: int, replaced: list[Replaced]) -> None:
     if replaced:
-        tables.write_commit(spark, root, by, None, 0, replaced)
+        tables.write_commit(spark, root, by, replaces=replaced)
         for table in {r.table for r in replaced}:
             tables.delete_replaced(spark, root, table)
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 
-from orderpulse.plans import dashboard
+from orderpulse.plans import dashboard, store
 from orderpulse.plans.oracles import plain_sql
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -38,20 +40,31 @@ def test_empty_window_gives_one_row_with_nulls(spark, sf_dir):
     assert r.average_order_value_mad is None and r.cancellation_rate is None
 
 
-def test_snapshot_parts_agree_with_single_queries(spark, sf_dir):
-    snap = dashboard.metrics_snapshot_document(spark, sf_dir).collect()[0]
-    kpis = dashboard.kpis_window(spark, sf_dir).collect()[0]
-    assert snap.kpis.asDict() == kpis.asDict()
-    assert len(snap.revenue_per_minute) == 60 and len(snap.revenue_per_hour) == 24
-    assert [s.status for s in snap.orders_by_status] == [
-        "order_placed",
-        "order_paid",
-        "order_shipped",
-        "order_cancelled",
-    ]
-    cities = dashboard.rank_cities(spark, sf_dir).orderBy("rank").collect()
-    assert [c.name for c in snap.top_cities] == [c.name for c in cities]
-    assert snap.window_minutes == 60
+@pytest.mark.parametrize("now", ["2026-05-13 20:30:00", "2026-05-11 03:20:00", "2026-05-04 00:00:02", "2020-01-01 00:00:00"])
+def test_snapshot_parts_agree_with_single_queries(spark, sf_dir, now):
+    snap = dashboard.metrics_snapshot_document(spark, sf_dir, now).collect()[0]
+
+    def rows(query, order: str) -> list[tuple]:
+        found = query(spark, sf_dir, now).orderBy(order)
+        return [tuple(r) for r in found.drop("rank", "position").collect()]
+
+    assert [tuple(snap.kpis)] == [tuple(r) for r in dashboard.kpis_window(spark, sf_dir, now).collect()]
+    assert [tuple(snap.previous_kpis)] == [tuple(r) for r in dashboard.kpis_previous_window(spark, sf_dir, now).collect()]
+    parts = {
+        "revenue_per_minute": (dashboard.revenue_per_minute_dense, "bucket"),
+        "revenue_per_hour": (dashboard.revenue_per_hour_dense, "bucket"),
+        "orders_by_status": (dashboard.orders_by_status, "position"),
+        "top_categories": (dashboard.rank_categories, "rank"),
+        "top_cities": (dashboard.rank_cities, "rank"),
+        "payment_methods": (dashboard.rank_payment_methods, "rank"),
+    }
+    for name, (query, order) in parts.items():
+        assert [tuple(r) for r in snap[name]] == rows(query, order), name
+    rate = store.events_per_second_10s(spark, sf_dir, now, now).collect()[0]
+    lag = store.freshness_lag(spark, sf_dir, now).collect()[0]
+    assert snap.health.events_per_second == rate.events_per_second
+    assert snap.health.freshness_lag_ms == lag.freshness_lag_ms
+    assert (snap.generated_at, snap.window_minutes) == (datetime.fromisoformat(now), 60)
 
 
 def test_relative_change_directions(spark, sf_dir):

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import itertools
-from datetime import datetime, timedelta
+import json
+import os
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderpulse.operators.snapshot import (
+    SnapshotTimes,
+    arrival_facts,
+    bucket_rows,
+    snapshot,
+    snapshot_json,
+    window_parts,
+)
 from orderpulse.schema import ORDER_EVENTS
 from orderpulse.session import run_dir
 from orderpulse.sources import store as tables
 from orderpulse.streaming.dedup import DedupJob
 from orderpulse.streaming.ingest import IngestJob
 from orderpulse.streaming.rollup import run_rollup_stream
+from orderpulse.streaming.ticks import SnapshotJob
 
 NOON = datetime(2026, 3, 1, 12)
 
@@ -96,3 +107,26 @@ def test_state_outlives_the_accepted_age(spark, monkeypatch):
     monkeypatch.setitem(FILES, "resent", [delivery(5, week, "Agadir", 3)])
     run_files(spark, job, f"{root}/in", ["old", "new", "resent"])
     assert {r.city for r in job.events().collect()} == {"Rabat", "Fes"}
+
+
+def test_snapshot_follows_commits(spark):
+    """Each refresh gives what the whole store gives, though it only reads new commits."""
+    root = run_dir(spark, "test_snapshot")
+    job, snapshots = IngestJob(spark, root, "typed"), SnapshotJob(spark, root, f"{root}/snapshots")
+    moved = {"later": [delivery(7, 90, "Fes", 31, occurred=NOON + timedelta(minutes=89))], "far": [
+        delivery(8, 30 * 60, "Fes", 41, occurred=NOON + timedelta(hours=30))
+    ]}
+    for batch_id, rows in enumerate([*FILES.values(), *moved.values()]):
+        job.process(spark.createDataFrame(rows, ORDER_EVENTS), batch_id)
+        snapshots.refresh()
+        found = snapshots.latest().first()
+        times = SnapshotTimes(found.generated_at.replace(tzinfo=UTC), 60, 24)
+        events = tables.read_events(spark, root)
+        facts = arrival_facts(events, job.dead_letters(), times)
+        whole = snapshot_json(snapshot(window_parts(bucket_rows(events, times), times), facts, times)).first()
+        assert json.loads(found.document) == json.loads(whole.document)
+    assert found.generated_at == NOON + timedelta(hours=30)
+    assert len(os.listdir(f"{root}/snapshots/document")) == 2
+    snapshots.refresh(NOON + timedelta(hours=31))  # nothing new, but time has passed
+    idle = json.loads(snapshots.latest().first().document)
+    assert idle["kpis"]["orders"] == 0 and idle["previous_kpis"]["orders"] == 1

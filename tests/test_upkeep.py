@@ -78,7 +78,7 @@ def write_partials(spark, root: str, batch_id: int, *events: tuple) -> None:
     partials = minute_buckets(stored(spark, *events))
     for table in (tables.MINUTE_BUCKETS, tables.HOUR_BUCKETS):
         tables.write_rows(partials, root, table, batch_id)
-    tables.write_commit(spark, root, batch_id, None, len(events))
+    tables.write_commit(spark, root, batch_id)
 
 
 def test_compaction_changes_no_bucket(spark, monkeypatch):
@@ -94,7 +94,7 @@ def test_compaction_changes_no_bucket(spark, monkeypatch):
 
     before = buckets()
     with monkeypatch.context() as stopped:  # everything is written, but the job stops before its marker
-        stopped.setattr(tables, "write_commit", lambda *a: 1 / 0)
+        stopped.setattr(tables, "write_commit", lambda *a, **k: 1 / 0)
         with pytest.raises(ZeroDivisionError):
             upkeep.compact_buckets(spark, root, NOW)
     assert buckets() == before and partials(3) == 12
