@@ -66,6 +66,7 @@ SERIES_HOURS = 24
 RATE_WINDOW_SECONDS = 10
 FEED_SIZE = 30
 FEED_SAMPLE_PER_BATCH = 12
+FEED_MERGED = 50
 
 # Alert evaluation.
 ALERT_WINDOW_MINUTES = 5

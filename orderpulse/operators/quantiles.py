@@ -3,7 +3,8 @@
 The exact form first counts each distinct (group, value) pair, so a hot
 group is reduced map-side to its distinct values before anything is
 ordered; cumulative counts over those values locate the two ranks around
-q * (n - 1), and the answer interpolates linearly between them.
+q * (n - 1), and the answer interpolates linearly between them.  Values are ordered
+in slices one unit wide, so that no task needs all values of a group.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from orderpulse.operators.running import SUM, running
+
 
 def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, qs: dict[str, float]
@@ -23,15 +25,10 @@ def exact_quantiles(
     Returns the keys, ``samples`` and one column per entry of `qs`.  Groups
     without non-null values do not appear.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    ordered = W.partitionBy(*keys).orderBy(value).rowsBetween(W.unboundedPreceding, 0)
-    whole = W.partitionBy(*keys)
-    ranked = counts.select(
-        *keys,
-        F.col(value).alias("_v"),
-        (F.sum("_c").over(ordered) - F.col("_c")).alias("_from"),
-        F.sum("_c").over(ordered).alias("_to"),
-        F.sum("_c").over(whole).alias("_n"),
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = running(counts, keys, F.floor("_v"), [F.col("_v")], "_c", SUM, "_to")
+    ranked = upto.withColumn("_from", F.col("_to") - F.col("_c")).join(
+        counts.groupBy(*keys).agg(F.sum("_c").alias("_n")), list(keys)
     )
     picks = []
     for name, q in qs.items():

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.time import diff_ms, diff_seconds
 from orderpulse.operators.quantiles import approx_quantiles, exact_quantiles
+from orderpulse.operators.running import MIN, running
 from orderpulse.sources.tables import batch_acks, snapshot_frames
 
+# Sequence numbers whose batches and frames one task orders; by time it orders a second.
+SLICE_NUMBERS = 100_000
+
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -34,7 +37,7 @@ def covering_frames(acks: DataFrame, frames: DataFrame) -> DataFrame:
     f = frames.select("run_id", "frame_id", "received_at", "through_seq")
     frame_key = F.struct(F.col("received_at").alias("r"), F.col("frame_id").alias("f"))
 
-    def earliest_frame(ack_value: str, frame_value: str, name: str) -> DataFrame:
+    def earliest_frame(ack_value: str, frame_value: str, slice_: Column, name: str) -> DataFrame:
         rows = a.select(
             "run_id", "ack_id", F.col(ack_value).alias("_k"), F.lit(1).alias("_is_ack"),
             F.lit(None).cast("struct<r:timestamp,f:bigint>").alias("_fk"),
@@ -44,17 +47,15 @@ def covering_frames(acks: DataFrame, frames: DataFrame) -> DataFrame:
                 F.lit(0).alias("_is_ack"), frame_key.alias("_fk"),
             )
         )
-        w = W.partitionBy("run_id").orderBy(F.desc("_k"), F.asc("_is_ack")).rowsBetween(W.unboundedPreceding, 0)
-        return rows.select("ack_id", "_is_ack", F.min("_fk").over(w).alias(name)).where("_is_ack = 1").drop(
-            "_is_ack"
-        )
+        found = running(rows, ["run_id"], -slice_, [F.desc("_k"), F.asc("_is_ack")], "_fk", MIN, name)
+        return found.where("_is_ack = 1").select("ack_id", name)
 
-    by_seq = earliest_frame("seq", "through_seq", "_by_seq")
-    by_time = earliest_frame("acked_at", "received_at", "_by_time")
+    by_seq = earliest_frame("seq", "through_seq", F.floor(F.col("_k") / SLICE_NUMBERS), "_by_seq")
+    by_time = earliest_frame("acked_at", "received_at", F.unix_seconds("_k"), "_by_time")
     chosen = F.when(F.col("_by_seq").isNull(), F.lit(None)).when(
         F.col("_by_seq")["r"] >= F.col("acked_at"), F.col("_by_seq")
     ).otherwise(F.col("_by_time"))
-    joined = a.join(by_seq, "ack_id").join(by_time, "ack_id").select("*", chosen.alias("_c"))
+    joined = a.join(by_seq, "ack_id", "left").join(by_time, "ack_id", "left").select("*", chosen.alias("_c"))
     return joined.select(
         "ack_id",
         "run_id",
