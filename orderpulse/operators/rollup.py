@@ -116,9 +116,10 @@ def rollup_hours_from_minutes(minutes: DataFrame) -> DataFrame:
 def multiset_difference(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
     """Rows of either side not matched one-for-one on the other (EXCEPT ALL both ways)."""
     cols = left.columns
-    only_left = left.exceptAll(right.select(*cols)).withColumn("side", F.lit(left_name))
-    only_right = right.select(*cols).exceptAll(left).withColumn("side", F.lit(right_name))
-    return only_left.unionByName(only_right).select("side", *cols)
+    sides = left.withColumn("_n", F.lit(1)).unionByName(right.select(*cols).withColumn("_n", F.lit(-1)))
+    over = sides.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n <> 0")
+    side = F.when(F.col("_n") > 0, left_name).otherwise(right_name)
+    return over.select(side.alias("side"), *cols, F.explode(F.sequence(F.lit(1), F.abs("_n"))).alias("_i")).drop("_i")
 
 
 __all__ = [

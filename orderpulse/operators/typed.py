@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.config import EVENT_FIELDS
+from orderpulse.config import EVENT_FIELDS, REASON_DATABASE
 from orderpulse.functions import checks
 from orderpulse.functions.time import floor_to, utc_day
 
@@ -90,20 +90,45 @@ def per_offset(deliveries: DataFrame) -> DataFrame:
     return deliveries.dropDuplicates(["stream_offset"])
 
 
-def storage_violations(deliveries: DataFrame) -> DataFrame:
-    """Deliveries that would break storage constraints (NULLs, unknown type, amount <= 0)."""
-    cols = deliveries.columns
-    broken = {c: F.col(c).isNull() for c in cols}
+def _broken(columns: dict[str, Column]) -> Column:
+    """Sorted names of the columns whose condition holds."""
+    return F.filter(F.array(*[F.when(b, F.lit(c)) for c, b in sorted(columns.items())]), lambda x: x.isNotNull())
+
+
+def _constraints(columns: list[str]) -> dict[str, Column]:
+    """For each column, whether a row breaks the store's own constraints: NULLs, unknown type, amount <= 0."""
+    broken = {c: F.col(c).isNull() for c in columns}
     broken["event_type"] = broken["event_type"] | ~checks.is_event_type(F.col("event_type"))
     broken["amount_mad"] = broken["amount_mad"] | F.coalesce(F.col("amount_mad") <= 0, F.lit(False))
-    violated = F.filter(
-        F.array(*[F.when(b, F.lit(c)) for c, b in sorted(broken.items())]), lambda x: x.isNotNull()
-    )
+    return broken
+
+
+def storage_violations(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that would break storage constraints."""
     return (
         per_offset(deliveries)
-        .select("stream_offset", violated.alias("violated"))
+        .select("stream_offset", _broken(_constraints(deliveries.columns)).alias("violated"))
         .where(F.size("violated") > 0)
-        .select("stream_offset", "violated", F.lit("database_rejected").alias("reason"))
+        .select("stream_offset", "violated", F.lit(REASON_DATABASE).alias("reason"))
+    )
+
+
+def with_storage_checks(deliveries: DataFrame) -> DataFrame:
+    """Like ``with_validation``, for history: only the store's constraints and the form of ids count."""
+    broken = _constraints(deliveries.columns)
+    for id_ in ("event_id", "order_id"):
+        broken[id_] = broken[id_] | ~F.coalesce(checks.is_uuid(F.col(id_)), F.lit(False))
+    valid = F.size("failed_fields") == 0
+    return deliveries.withColumn("failed_fields", _broken(broken)).select(
+        "*", valid.alias("valid"), F.when(~valid, F.lit(REASON_DATABASE)).alias("reason")
+    )
+
+
+def as_delivered(valid: DataFrame) -> DataFrame:
+    """Stored form of a delivery from history: ids lower-cased, all other values as they are."""
+    return valid.select(
+        F.lower("event_id").alias("event_id"), F.lower("order_id").alias("order_id"), *EVENT_FIELDS[2:], "ingested_at",
+        utc_day(F.col("occurred_at")).alias("day"), "stream_offset",
     )
 
 

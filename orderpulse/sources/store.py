@@ -13,12 +13,14 @@ are no longer read; those that this process wrote itself are also deleted.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderpulse.config import RATE_WINDOW_SECONDS
 from orderpulse.functions.time import utc_day
@@ -142,6 +144,11 @@ def last_committed(spark: SparkSession, root: str) -> DataFrame:
     return commits(spark, root).agg(F.max("batch_id").alias("batch_id"), F.max("max_seq").alias("max_seq"))
 
 
+def new_maintenance_batch() -> int:
+    """A number below those of all earlier maintenance batches, also of ones that were stopped."""
+    return -time.time_ns() // 1000
+
+
 def replacements(spark: SparkSession, root: str, table: str) -> list[tuple[int, Replaced]]:
     """What maintenance batches replaced in a table; one entry for each run and range of days.
 
@@ -168,6 +175,13 @@ def live(replaced: list[tuple[int, Replaced]]) -> Column:
     return kept
 
 
+def _read(spark: SparkSession, path: str) -> DataFrame:
+    """A written table.  Batch numbers are long, also where all that exist would fit into an int."""
+    found = spark.read.parquet(path).schema
+    long_ = [T.StructField(f.name, T.LongType()) if f.name == "batch_id" else f for f in found]
+    return spark.read.schema(T.StructType(long_)).parquet(path)
+
+
 def read_committed(
     spark: SparkSession, root: str, table: str, schema=None, upto: int | None = None
 ) -> DataFrame:
@@ -177,7 +191,7 @@ def read_committed(
         if schema is None:
             raise FileNotFoundError(f"{root}/{table}")
         return spark.createDataFrame([], schema)
-    rows = spark.read.parquet(f"{root}/{table}").where(live(replacements(spark, root, table)))
+    rows = _read(spark, f"{root}/{table}").where(live(replacements(spark, root, table)))
     marked = commits(spark, root).select("batch_id")
     if upto is not None:
         rows, marked = rows.where(F.col("batch_id") <= upto), marked.where(F.col("batch_id") <= upto)

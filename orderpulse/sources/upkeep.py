@@ -7,7 +7,6 @@ can simply be run again.  A job that finds nothing to do commits nothing.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
 
@@ -40,11 +39,6 @@ RETENTION = {
 WHOLE_DAYS = (tables.EVENTS, tables.WITHDRAWN)
 
 
-def _new_batch() -> int:
-    """A number below those of all earlier maintenance batches, also of ones that were stopped."""
-    return -time.time_ns() // 1000
-
-
 def take_over(events: DataFrame, root: str, letters: DataFrame | None = None) -> None:
     """Start a store at ``root`` with the events of another one, sequence numbers included.
 
@@ -98,7 +92,7 @@ def compact_buckets(spark: SparkSession, root: str, now: str | datetime) -> None
     Days that were compacted before and got nothing new stay as they are.  Partials that
     still come in for a compacted day count as well, and the next run adds them.
     """
-    upto, by = _last_ingest_batch(spark, root), _new_batch()
+    upto, by = _last_ingest_batch(spark, root), tables.new_maintenance_batch()
     replaced = []
     for table in (tables.MINUTE_BUCKETS, tables.HOUR_BUCKETS):
         closed = tables.read_committed(spark, root, table).where(F.col("day") < F.lit(closed_before(now)))
@@ -137,7 +131,7 @@ def expire(spark: SparkSession, root: str, now: str | datetime, names: Iterable[
     the cutoff falls is written again, without its expired rows.
     """
     check_retention_settings()
-    upto, by = _last_ingest_batch(spark, root), _new_batch()
+    upto, by = _last_ingest_batch(spark, root), tables.new_maintenance_batch()
     replaced = []
     for table in names:
         if not tables.table_exists(spark, root, table):
