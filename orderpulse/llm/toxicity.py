@@ -123,6 +123,10 @@ def _best_threshold(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(edges[best[len(best) // 2]])
 
 
+#: A threshold that no text reaches, for when no toxic text was there to learn from.
+NEVER = 1000.0
+
+
 def train(texts: list[bytes], labels: np.ndarray, held_back: np.ndarray) -> Classifier:
     """Fit a model; the texts marked in ``held_back`` only set thresholds."""
     labels = labels.astype(np.float32)
@@ -168,6 +172,8 @@ def train(texts: list[bytes], labels: np.ndarray, held_back: np.ndarray) -> Clas
             mine = languages == language
             if 0 < labels[judged][mine].sum() < mine.sum() and mine.sum() >= 100:
                 model.thresholds[language] = _best_threshold(logits[mine], labels[judged][mine])
+    if not labels.any():
+        model.thresholds[:] = NEVER
     return model
 
 
