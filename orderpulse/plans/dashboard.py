@@ -11,7 +11,6 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderpulse.config import RATE_WINDOW_SECONDS, SERIES_HOURS, WINDOW_MINUTES
 from orderpulse.functions.time import HOUR, as_utc, floor_instant
