@@ -3,6 +3,9 @@ ingest counters and the per-body reply."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,31 +124,33 @@ def feed_sample_per_batch(spark: SparkSession, data_dir: str, k: int = FEED_SAMP
     return ops.feed_sample(ops.stored_rows(_checked(spark, data_dir)), k)
 
 
-def pack_micro_batches(arrivals, cap: int):
-    """Greedy packing of whole bodies in arrival order: a batch takes bodies while
-    its event total stays within `cap`, and always at least one body."""
-    import pandas as pd
+def pack_micro_batches(arrivals: Iterator[pa.RecordBatch], cap: int) -> Iterator[pa.RecordBatch]:
+    """Greedy packing of whole bodies in arrival order: a micro-batch takes bodies while
+    its event total stays within `cap`, and always at least one body.
 
-    batch, total, out = 0, 0, []
-    first = True
-    for events in arrivals["events"].tolist():
-        if not first and total + events > cap:
-            batch, total = batch + 1, 0
-        total += events
-        first = False
-        out.append(batch)
-    return pd.Series(out, index=arrivals.index, dtype="int64")
+    Rows have interval, body_id and events, and come ordered by interval and arrival; only
+    the state of the current interval is kept from one row to the next.
+    """
+    current, number, total = (), 0, 0
+    for rows in arrivals:
+        numbers = []
+        for interval, events in zip(rows.column("interval").to_pylist(), rows.column("events").to_pylist()):
+            if interval != current:
+                current, number, total = interval, 0, 0
+            elif total + events > cap:
+                number, total = number + 1, 0
+            total += events
+            numbers.append(number)
+        yield rows.append_column("batch_in_interval", pa.array(numbers, pa.int64()))
 
 
 def micro_batch_ingest_sizes(spark: SparkSession, data_dir: str, cap: int = 5_000, drain_seconds: int = 1) -> DataFrame:
     """Group bodies into ingest micro-batches of whole bodies capped at `cap` events.
 
     Bodies that arrive within the same drain interval wait together; inside
-    an interval they are packed greedily in arrival order.  Each interval is
-    a small group handled by one pandas call, so no sequence spans the data.
+    an interval they are packed greedily in arrival order.  Each task packs many
+    intervals, one after another, so neither their number nor their size matters.
     """
-    import pandas as pd
-
     checked = _checked(spark, data_dir)
     valid = checked.groupBy("body_id").agg(F.count_if("valid").cast("long").alias("events"))
     arrivals = (
@@ -154,14 +159,14 @@ def micro_batch_ingest_sizes(spark: SparkSession, data_dir: str, cap: int = 5_00
         .join(valid, "body_id")
         .withColumn("interval", floor_to(F.col("received_at"), drain_seconds))
     )
-
-    def pack(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["received_at", "body_id"])
-        pdf["batch_in_interval"] = pack_micro_batches(pdf, cap)
-        return pdf[["interval", "batch_in_interval", "body_id", "events"]]
-
-    packed = arrivals.groupBy("interval").applyInPandas(
-        pack, "interval timestamp, batch_in_interval long, body_id long, events long"
+    packed = (
+        arrivals.repartition("interval")
+        .sortWithinPartitions("interval", "received_at", "body_id")
+        .select("interval", "body_id", "events")
+        .mapInArrow(
+            lambda rows: pack_micro_batches(rows, cap),
+            "interval timestamp, body_id long, events long, batch_in_interval long",
+        )
     )
     return packed.groupBy("interval", "batch_in_interval").agg(
         F.count(F.lit(1)).alias("bodies"),

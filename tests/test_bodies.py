@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderpulse.operators import bodies as ops
@@ -127,3 +128,30 @@ def test_bodies_written_by_hand(spark):
     assert [failed.get(i, []) for i in range(len(texts))] == [fields for _, fields in texts.values()]
     replies = {r.body_id: (r.accepted, r.rejected) for r in ops.reply(enveloped, checked).collect()}
     assert replies[list(texts).index("[]")] == (0, 0)
+
+
+def test_micro_batches_hold_whole_bodies_up_to_the_cap(spark, small_dir):
+    cap = 40
+    events = dict(
+        bodies.validate_json_items(spark, small_dir).groupBy("body_id").agg(F.count_if("valid")).collect()
+    )
+    arrivals = request_bodies(spark, small_dir).select("received_at", "body_id").collect()
+    expected, current = [], None
+    for at, body in sorted(r for r in arrivals if r.body_id in events):
+        interval = at.replace(minute=0, second=0, microsecond=0)
+        if interval != current or expected[-1][2] + events[body] > cap:
+            expected.append([interval, 0, 0, body])
+        current = interval
+        expected[-1][1] += 1
+        expected[-1][2] += events[body]
+    got = bodies.micro_batch_ingest_sizes(spark, small_dir, cap, drain_seconds=3600)
+    found = got.orderBy("interval", "batch_in_interval").select("interval", "bodies", "events", "first_body_id").collect()
+    assert [list(r) for r in found] == expected
+
+
+def test_packing_goes_on_across_rows_that_come_in_parts():
+    def rows(*pairs):
+        return pa.RecordBatch.from_pylist([{"interval": i, "body_id": 0, "events": n} for i, n in pairs])
+
+    packed = bodies.pack_micro_batches(iter([rows((1, 3), (1, 2)), rows((1, 1), (2, 9), (2, 1)), rows((None, 5), (None, 1))]), 5)
+    assert [n for r in packed for n in r.column("batch_in_interval").to_pylist()] == [0, 0, 1, 0, 1, 0, 1]
