@@ -32,7 +32,9 @@ from orderpulse.session import run_dir
 
 #: Occurrences of a sample beyond which its windows are counted by aggregation.
 BUCKET_ROWS = 256
-_SLICE_BYTES = 2_000_000
+# What a task handles at once: bytes of text when looking for runs, rows in the later steps.
+_SLICE_BYTES = 500_000
+_SLICE_ROWS = 1024
 
 
 def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,6 +55,13 @@ def _slices(ends: np.ndarray) -> Iterator[tuple[int, int]]:
         a = b
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``_SLICE_ROWS``."""
+    for batch in batches:
+        for a in range(0, batch.num_rows, _SLICE_ROWS):
+            yield batch.slice(a, _SLICE_ROWS)
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
@@ -108,11 +117,9 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             names=["sample", "content", "from", "to"],
         )
 
-    for batch in batches:
-        if not batch.num_rows:
-            continue
+    for batch in _parts(batches):
         waiting.append(batch)
-        if sum(b.num_rows for b in waiting) < 4096:
+        if sum(b.num_rows for b in waiting) < _SLICE_ROWS:
             continue
         rows = pa.Table.from_batches(waiting)
         samples = np.asarray(rows["sample"])
@@ -125,23 +132,21 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for a in range(0, batch.num_rows, 2048):
-            rows = batch.slice(a, 2048)
-            prints, value, place = _windows(*_buffers(rows.column("piece")))
-            which = pa.array(value)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    rows.column("sample").take(which), rows.column("content").take(which),
-                    rows.column("copies").take(which), pa.array(place, pa.int32()),
-                    pa.array(prints.view(np.int64)),
-                ],
-                names=["sample", "content", "copies", "place", "window"],
-            )
+    for rows in _parts(batches):
+        prints, value, place = _windows(*_buffers(rows.column("piece")))
+        which = pa.array(value)
+        yield pa.RecordBatch.from_arrays(
+            [
+                rows.column("sample").take(which), rows.column("content").take(which),
+                rows.column("copies").take(which), pa.array(place, pa.int32()),
+                pa.array(prints.view(np.int64)),
+            ],
+            names=["sample", "content", "copies", "place", "window"],
+        )
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _parts(batches):
         kept, removed, spans = [], [], []
         for text, found in zip(batch.column("bytes").to_pylist(), batch.column("spans").to_pylist()):
             parts, at, gone, n = [], 0, 0, 0
