@@ -14,7 +14,9 @@ that can hold such neighbours are sorted:
 3.  A bucket's windows are sorted by fingerprint, one bucket after another, and
     equal neighbours are repeated.  Samples with very many occurrences would
     make buckets that no task can hold; their windows are counted by a grouped
-    aggregation instead, which spreads them over all tasks.
+    aggregation instead, which spreads them over all tasks.  Blocks of
+    neighbouring windows are counted first, and single windows only where a
+    block as a whole occurs once.
 4.  The repeated runs of each text are merged and cut out.
 """
 
@@ -27,11 +29,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.llm.cover import WINDOW, Fingerprints, cover_runs
+from orderpulse.llm.cover import GRAM, WINDOW, Fingerprints, cover_runs
 from orderpulse.session import run_dir
 
 #: Occurrences of a sample beyond which its windows are counted by aggregation.
 BUCKET_ROWS = 256
+# Neighbouring windows counted as one; about the root of the number that can share a sample.
+_BLOCK = 12
 # What a task handles at once: bytes of text when looking for runs, rows in the later steps.
 _SLICE_BYTES = 500_000
 _SLICE_ROWS = 1024
@@ -81,13 +85,13 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _windows(prints: Fingerprints, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprint, value and place of every window of several values."""
     counts = np.diff(ends, prepend=0) - WINDOW + 1
     value = np.repeat(np.arange(len(ends)), counts)
     place = np.arange(len(value)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.append(0, ends[:-1])
-    return Fingerprints(data).rolling(WINDOW)[starts[value] + place], value, place
+    return prints.rolling(WINDOW)[starts[value] + place], value, place
 
 
 def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +101,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     def solve(rows: pa.Table) -> pa.RecordBatch:
         rows = rows.combine_chunks()
         data, ends = _buffers(rows["piece"].chunk(0))
-        prints, value, place = _windows(data, ends)
+        prints, value, place = _windows(Fingerprints(data), ends)
         order = np.argsort(prints, kind="stable")
         ranked = prints[order]
         same = ranked[1:] == ranked[:-1]
@@ -131,20 +135,55 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield solve(pa.Table.from_batches(waiting))
 
 
-def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of neighbouring windows, with the fingerprints of the block and of each window.
+
+    Blocks are laid out from the sample, so that equal passages fall into equal blocks.
+    """
     for rows in _parts(batches):
-        prints, value, place = _windows(*_buffers(rows.column("piece")))
-        which = pa.array(value)
+        data, ends = _buffers(rows.column("piece"))
+        prints = Fingerprints(data)
+        windows, value, place = _windows(prints, ends)
+        starts = np.append(0, ends[:-1])
+        grams = prints.rolling(GRAM).view(np.int64)[starts[:, None] + np.arange(WINDOW - GRAM + 1)]
+        sample = np.argmax(grams == np.asarray(rows.column("sample"))[:, None], axis=1)
+        block = (sample[value] - place) // _BLOCK
+        first = np.flatnonzero(np.append(True, (np.diff(block) != 0) | (np.diff(value) != 0)))
+        bounds = np.append(first, len(windows))
+        at = starts[value[first]] + place[first]
+        which = pa.array(value[first])
         yield pa.RecordBatch.from_arrays(
             [
                 rows.column("sample").take(which), rows.column("content").take(which),
-                rows.column("copies").take(which), pa.array(place, pa.int32()),
-                pa.array(prints.view(np.int64)),
+                rows.column("copies").take(which), pa.array(place[first], pa.int32()),
+                pa.array(prints.of(at, at + np.diff(bounds) - 1 + WINDOW).view(np.int64)),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(windows.view(np.int64))),
             ],
-            names=["sample", "content", "copies", "place", "window"],
+            names=["sample", "content", "copies", "place", "block", "windows"],
         )
 
 
+def _count_windows(pieces: DataFrame) -> DataFrame:
+    """Repeated windows of the distinct runs, counted over all tasks."""
+    blocks = pieces.mapInArrow(
+        _list_blocks, "sample long, content long, copies long, place int, block long, windows array<long>"
+    )
+    distinct = blocks.groupBy("block").agg(
+        F.sum("copies").alias("times"), F.first(F.struct("sample", "content", "place", "windows")).alias("at")
+    )
+    whole = blocks.join(distinct.where("times > 1").select("block"), "block").select(
+        "sample", "content", F.col("place").alias("from"), (F.col("place") + F.size("windows") + (WINDOW - 1)).alias("to")
+    )
+    # Windows of repeated blocks count as well, since a block that occurs once can share some of them.
+    windows = distinct.select("times", "at.sample", "at.content", "at.place", F.posexplode("at.windows").alias("i", "window"))
+    common = windows.groupBy("window").agg(F.sum("times").alias("n")).where("n > 1").select("window")
+    place = F.col("place") + F.col("i")
+    single = windows.where("times = 1").join(common, "window").select(
+        "sample", "content", place.alias("from"), (place + WINDOW).alias("to")
+    )
+    return whole.unionByName(single)
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _parts(batches):
         kept, removed, spans = [], [], []
@@ -214,15 +253,10 @@ def repeated_spans(rows: DataFrame, folder: str) -> DataFrame:
         .sortWithinPartitions("sample")
         .mapInArrow(_sort_buckets, spans)
     )
-    windows = pieces.where(F.col("n") > BUCKET_ROWS).mapInArrow(
-        _list_windows, "sample long, content long, copies long, place int, window long"
-    )
-    common = windows.groupBy("window").agg(F.sum("copies").alias("times")).where("times > 1").select("window")
-    counted_spans = windows.join(common, "window").select(
-        "sample", "content", F.col("place").alias("from"), (F.col("place") + WINDOW).alias("to")
-    )
+    counted_spans = _count_windows(pieces.where(F.col("n") > BUCKET_ROWS))
     found = sorted_spans.unionByName(counted_spans)
-    grouped = found.groupBy("sample", "content").agg(F.collect_list(F.struct("from", "to")).alias("spans"))
+    # Rows that repeat with their key bring the same spans again.
+    grouped = found.groupBy("sample", "content").agg(F.collect_set(F.struct("from", "to")).alias("spans"))
     partly = (
         open_runs.join(grouped, ["sample", "content"])
         .select("key", "print", "start", F.explode("spans").alias("span"))

@@ -227,6 +227,28 @@ def test_repeats(spark, monkeypatch):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def count_spans(spark, texts):
+    rows = spark.createDataFrame([(k, t.encode()) for k, t in texts], "key long, bytes binary")
+    rows = rows.select("key", F.xxhash64("bytes").alias("print"), "bytes")
+    return repeats.repeated_spans(rows, run_dir(spark, "spans")).count()
+
+
+def test_spans_grow_with_the_copies_of_a_row(spark, monkeypatch):
+    shared = words(6, 80)
+    one, other = f"{words(7, 60)} {shared} {words(8, 70)}", f"{words(9, 60)} {shared} {words(10, 70)}"
+    for bucket in (256, 4):
+        monkeypatch.setattr(repeats, "BUCKET_ROWS", bucket)
+        few, many = (count_spans(spark, [(None, one)] * n + [(1, other)]) for n in (10, 40))
+        assert many <= 4 * few
+
+
+def test_windows_of_a_common_passage_are_counted_together(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BUCKET_ROWS", 4)
+    shared = words(6, 80)
+    texts = [(i, f"{words(100 + i, 60)} {shared} {words(200 + i, 60)}") for i in range(40)]
+    assert count_spans(spark, texts) <= 40 * len(shared) / 8
+
+
 def test_a_common_sample_without_a_common_window(spark):
     shared = "".join(str(i) for i in range(60))
     texts = [f"{words(i, 80)} {shared} {words(i + 50, 80)}" for i in range(6)]
